@@ -11,22 +11,26 @@ import pytest
 
 from compare import assert_same, duck
 from conftest import data_root
-from stellenspark.plans import overview
-
-CASES = [
-    (overview.kpis, overview.KPIS_SQL),
-    (overview.size_distribution, overview.SIZE_DISTRIBUTION_SQL),
-    (overview.portal_trend, overview.PORTAL_TREND_SQL),
-    (overview.portal_trend_raw, overview.PORTAL_TREND_RAW_SQL),
-    (overview.state_counts, overview.STATE_COUNTS_SQL),
-    (overview.state_count_max, overview.STATE_COUNT_MAX_SQL),
-    (overview.state_counts_with_regions, overview.STATE_COUNTS_WITH_REGIONS_SQL),
-    (overview.rows_with_state_count, overview.ROWS_WITH_STATE_COUNT_SQL),
-    (overview.expand_nationwide, overview.EXPAND_NATIONWIDE_SQL),
-    (overview.first_row_per_posting, overview.FIRST_ROW_PER_POSTING_SQL),
-    (overview.first_row_per_posting_portal, overview.FIRST_ROW_PER_POSTING_PORTAL_SQL),
-    (overview.monthly_state_counts, overview.MONTHLY_STATE_COUNTS_SQL),
-]
+import importlib
+import inspect
+import pkgutil
+
+import stellenspark.plans
+
+
+def _cases():
+    """(job, sql) for every job of the plans package that has reference SQL beside it."""
+    cases = []
+    for info in pkgutil.iter_modules(stellenspark.plans.__path__):
+        mod = importlib.import_module(f"stellenspark.plans.{info.name}")
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            sql = getattr(mod, name.upper() + "_SQL", None)
+            if fn.__module__ == mod.__name__ and isinstance(sql, str):
+                cases.append((fn, sql))
+    return cases
+
+
+CASES = _cases()
 
 SETS = ["sf0.001", "odd"]
 
