@@ -191,23 +191,25 @@ def match_requests(
     """(request_id, *keep) for every request and row that passes the request's `dims` filters.
 
     The one-row index is broadcast to every task (a join with a single row adds columns and
-    multiplies nothing). Each row ANDs one word per dimension; only rows with a non-zero
-    word go on to have their set bits turned back into request ids.
+    multiplies nothing). Each row ANDs one word per dimension; rows whose words are all zero
+    drop out at once, and the set bits of the others are turned into bit positions, then
+    into request ids by joining the requests' positions (one row per request; adaptive
+    execution broadcasts it when its measured size allows).
     """
     keep = list(rows.columns if keep is None else keep)
     # The number of saved selections fixes the mask width; only a count reaches the driver.
     n_words = max(1, -(-requests.count() // _WORD))
     indexed = rows.crossJoin(F.broadcast(request_index(requests, n_words)))
-    index = F.col(INDEX_COLUMN)
-    words = F.array(*accepting_words(dims, n_words, index))
-    nonzero = indexed.select(
-        *keep, index["ids"].alias("__ids"), F.posexplode(words).alias("__w", "__mask")
-    ).where(F.col("__mask") != 0)
+    words = F.array(*accepting_words(dims, n_words, F.col(INDEX_COLUMN)))
+    nonzero = indexed.select(*keep, F.posexplode(words).alias("__w", "__mask")).where(
+        F.col("__mask") != 0
+    )
     bits = nonzero.select(
-        *keep, "__ids", "__w", "__mask", F.explode(F.sequence(F.lit(0), F.lit(_WORD - 1))).alias("__b")
+        *keep, "__w", "__mask", F.explode(F.sequence(F.lit(0), F.lit(_WORD - 1))).alias("__b")
     ).where(F.call_function("shiftright", F.col("__mask"), F.col("__b")).bitwiseAND(F.lit(1)) == 1)
-    request_id = F.element_at("__ids", F.col("__w") * _WORD + F.col("__b") + 1)
-    return bits.select(request_id.alias("request_id"), *keep)
+    at = bits.select((F.col("__w") * _WORD + F.col("__b")).alias("__pos"), *keep)
+    ids = request_positions(requests).select("__pos", "request_id")
+    return at.join(ids, "__pos", "inner").select("request_id", *keep)
 
 
 def request_rows(
