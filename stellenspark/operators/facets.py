@@ -26,7 +26,7 @@ from stellenspark.operators.requests import (
     STATE,
     WORK_TIME,
     FilterDim,
-    match_requests,
+    RequestMatcher,
     side_rows,
 )
 from stellenspark.schema import HOME_COUNTRY, SIZES
@@ -39,22 +39,38 @@ def _code_point_rank(keys: Sequence[str]):
     return F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("value").asc()))
 
 
-def list_facet(rows: DataFrame, requests: DataFrame, dim: FilterDim) -> DataFrame:
+def list_combinations(rows: DataFrame) -> DataFrame:
+    """Distinct combinations of the six dropdown columns, with whether the row is in Germany.
+
+    All six dropdowns read this one small table instead of the posting rows.
+    """
+    cols = sorted({d.row_column for d in LIST_DIMS})
+    return rows.select(*cols, (F.col("country") == F.lit(HOME_COUNTRY)).alias("__home")).distinct()
+
+
+def list_facet(
+    rows: DataFrame,
+    requests: DataFrame,
+    dim: FilterDim,
+    matcher: RequestMatcher | None = None,
+    combos: DataFrame | None = None,
+) -> DataFrame:
     """Options of one multi-select dropdown per request: (request_id, value, label, sort_rank).
 
     Values sort by code point, except months (by key, with German labels) and company
     sizes (the nine known classes only, in size order).
     """
+    matcher = matcher or RequestMatcher(requests)
+    base = list_combinations(rows) if combos is None else combos
     others = [d for d in LIST_DIMS if d is not dim]
-    cols = sorted({d.row_column for d in others} | {dim.row_column})
-    base = rows
     if dim is STATE:
-        base = base.where(F.col("country") == F.lit(HOME_COUNTRY))
+        base = base.where(F.col("__home"))
     if dim.name == "company_size":
         base = base.where(F.col(dim.row_column).isin(list(SIZES)))
-    combos = base.where(F.col(dim.row_column).isNotNull()).select(*cols).distinct()
+    # The combinations are already distinct; the options' own distinct follows the match.
+    narrowed = base.where(F.col(dim.row_column).isNotNull())
     options = (
-        match_requests(combos, requests, others, keep=[dim.row_column])
+        matcher.match(narrowed, others, keep=[dim.row_column])
         .select("request_id", F.col(dim.row_column).alias("value"))
         .distinct()
     )
@@ -85,7 +101,9 @@ COMPARISON_DIMS: tuple[FilterDim, ...] = tuple(d for d in LIST_DIMS if d is not
 )
 
 
-def side_facet(rows: DataFrame, requests: DataFrame, value: str) -> DataFrame:
+def side_facet(
+    rows: DataFrame, requests: DataFrame, value: str, matcher: RequestMatcher | None = None
+) -> DataFrame:
     """Options of a comparison dropdown per request and side.
 
     value='company': companies given the side's job title; value='job_title': job titles
@@ -94,7 +112,8 @@ def side_facet(rows: DataFrame, requests: DataFrame, value: str) -> DataFrame:
     other = "job_title" if value == "company" else "company"
     cols = sorted({d.row_column for d in COMPARISON_DIMS} | {value, other})
     combos = rows.where(F.col(value).isNotNull()).select(*cols).distinct()
-    matched = match_requests(combos, requests, COMPARISON_DIMS, keep=[value, other])
+    matcher = matcher or RequestMatcher(requests)
+    matched = matcher.match(combos, COMPARISON_DIMS, keep=[value, other])
     # Only the other dropdown's selection narrows this one: blank out this side's own.
     own_title, own_company = ("left_title", "left_company"), ("right_title", "right_company")
     reqs = requests

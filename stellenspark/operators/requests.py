@@ -182,34 +182,54 @@ def accepting_words(dims: Sequence[FilterDim], n_words: int, index: Column) -> l
     return result
 
 
+class RequestMatcher:
+    """Matches posting rows to saved selections; the index is built once per matcher.
+
+    Every match made by one matcher shares the same broadcast index and positions table,
+    so a job matching several row sets (the dropdowns of one page) builds them once.
+    """
+
+    def __init__(self, requests: DataFrame):
+        # The number of saved selections fixes the mask width; only a count reaches the driver.
+        self.n_words = max(1, -(-requests.count() // _WORD))
+        self.index = F.broadcast(request_index(requests, self.n_words))
+        self.positions = request_positions(requests).select("__pos", "request_id")
+
+    def match(
+        self,
+        rows: DataFrame,
+        dims: Sequence[FilterDim] = ALL_DIMS,
+        keep: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """(request_id, *keep) for every selection and row passing the selection's `dims` filters.
+
+        The one-row index is broadcast to every task (a join with a single row adds
+        columns and multiplies nothing). Each row ANDs one word per dimension; rows whose
+        words are all zero drop out at once, and the set bits of the others become bit
+        positions, then request ids by joining the selections' positions (one row per
+        selection; adaptive execution broadcasts it when its measured size allows).
+        """
+        keep = list(rows.columns if keep is None else keep)
+        indexed = rows.crossJoin(self.index)
+        words = F.array(*accepting_words(dims, self.n_words, F.col(INDEX_COLUMN)))
+        nonzero = indexed.select(*keep, F.posexplode(words).alias("__w", "__mask")).where(
+            F.col("__mask") != 0
+        )
+        bits = nonzero.select(
+            *keep, "__w", "__mask", F.explode(F.sequence(F.lit(0), F.lit(_WORD - 1))).alias("__b")
+        ).where(F.call_function("shiftright", F.col("__mask"), F.col("__b")).bitwiseAND(F.lit(1)) == 1)
+        at = bits.select((F.col("__w") * _WORD + F.col("__b")).alias("__pos"), *keep)
+        return at.join(self.positions, "__pos", "inner").select("request_id", *keep)
+
+
 def match_requests(
     rows: DataFrame,
     requests: DataFrame,
     dims: Sequence[FilterDim] = ALL_DIMS,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """(request_id, *keep) for every request and row that passes the request's `dims` filters.
-
-    The one-row index is broadcast to every task (a join with a single row adds columns and
-    multiplies nothing). Each row ANDs one word per dimension; rows whose words are all zero
-    drop out at once, and the set bits of the others are turned into bit positions, then
-    into request ids by joining the requests' positions (one row per request; adaptive
-    execution broadcasts it when its measured size allows).
-    """
-    keep = list(rows.columns if keep is None else keep)
-    # The number of saved selections fixes the mask width; only a count reaches the driver.
-    n_words = max(1, -(-requests.count() // _WORD))
-    indexed = rows.crossJoin(F.broadcast(request_index(requests, n_words)))
-    words = F.array(*accepting_words(dims, n_words, F.col(INDEX_COLUMN)))
-    nonzero = indexed.select(*keep, F.posexplode(words).alias("__w", "__mask")).where(
-        F.col("__mask") != 0
-    )
-    bits = nonzero.select(
-        *keep, "__w", "__mask", F.explode(F.sequence(F.lit(0), F.lit(_WORD - 1))).alias("__b")
-    ).where(F.call_function("shiftright", F.col("__mask"), F.col("__b")).bitwiseAND(F.lit(1)) == 1)
-    at = bits.select((F.col("__w") * _WORD + F.col("__b")).alias("__pos"), *keep)
-    ids = request_positions(requests).select("__pos", "request_id")
-    return at.join(ids, "__pos", "inner").select("request_id", *keep)
+    """(request_id, *keep) for every selection and row passing the selection's `dims` filters."""
+    return RequestMatcher(requests).match(rows, dims, keep)
 
 
 def request_rows(

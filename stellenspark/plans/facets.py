@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellenspark.operators import requests as rq
-from stellenspark.operators.facets import list_facet, side_facet
+from stellenspark.operators.facets import list_combinations, list_facet, side_facet
 from stellenspark.plans.sql_parts import POSTINGS_CTE, SIZES_SQL, sql_list
 from stellenspark.schema import GERMAN_MONTHS, HOME_COUNTRY, SIZES
 from stellenspark.sources.postings import raw_postings, read_table, with_posting_day
@@ -72,8 +72,10 @@ _FACETS = (
 def request_facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dropdown options of every selection in one result, tagged by dropdown and side."""
     rows, requests = _inputs(spark, data_dir)
+    matcher = rq.RequestMatcher(requests)
+    combos = list_combinations(rows)
     parts = [
-        list_facet(rows, requests, dim).select(
+        list_facet(rows, requests, dim, matcher, combos).select(
             "request_id",
             F.lit(name).alias("facet"),
             F.lit(None).cast("string").alias("side"),
@@ -84,7 +86,7 @@ def request_facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, dim in _FACETS
     ]
     parts += [
-        side_facet(rows, requests, value).select(
+        side_facet(rows, requests, value, matcher).select(
             "request_id", F.lit(value).alias("facet"), "side", "value", "label", "sort_rank"
         )
         for value in ("company", "job_title")

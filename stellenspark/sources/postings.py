@@ -42,12 +42,26 @@ def raw_schema_for(stored: T.StructType, benefits: Sequence[str] = BENEFITS) ->
     return T.StructType(fields)
 
 
+def spread_narrow(df: DataFrame, key: str = "row_seq") -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A single large file written as one row group reads as one task, and all per-row work
+    up to the first shuffle would run there. Such a scan is hash-partitioned on a unique
+    key so the work spreads evenly. A scan over many files is already wide and is returned
+    unchanged, so no shuffle is added at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key)
+
+
 def read_raw_postings(
     spark: SparkSession, path: str, benefits: Sequence[str] = BENEFITS
 ) -> DataFrame:
     """Raw postings under the declared schema; only the stored file footers are inspected."""
     stored = spark.read.parquet(path).schema
-    return spark.read.schema(raw_schema_for(stored, benefits)).parquet(path)
+    return spread_narrow(spark.read.schema(raw_schema_for(stored, benefits)).parquet(path))
 
 
 def raw_postings(spark: SparkSession, data_dir: str) -> DataFrame:
