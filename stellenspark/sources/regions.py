@@ -72,3 +72,40 @@ def load_regions(spark: SparkSession, shapes_path: str, out: str) -> DataFrame:
     checked = parse_regions(shapes)
     checked.join(regions, ["state", "geometry_type"], "inner").write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("state", "geometry_type", "n_polygons", "n_points")
+
+
+def read_geojson_regions(spark: SparkSession, path: str) -> DataFrame:
+    """Regions of a GeoJSON FeatureCollection file as (name, geometry_type, coordinates).
+
+    Features are keyed by `properties.name`. The coordinates are kept as JSON text, since
+    Polygon and MultiPolygon nest to different depths; `parse_regions` checks them.
+    """
+    schema = T.StructType(
+        [
+            T.StructField(
+                "features",
+                T.ArrayType(
+                    T.StructType(
+                        [
+                            T.StructField("properties", T.StructType([T.StructField("name", T.StringType())])),
+                            T.StructField(
+                                "geometry",
+                                T.StructType(
+                                    [
+                                        T.StructField("type", T.StringType()),
+                                        T.StructField("coordinates", T.StringType()),
+                                    ]
+                                ),
+                            ),
+                        ]
+                    )
+                ),
+            )
+        ]
+    )
+    collection = spark.read.schema(schema).option("multiLine", "true").json(path)
+    return collection.select(F.inline("features")).select(
+        F.col("properties.name").alias("name"),
+        F.col("geometry.type").alias("geometry_type"),
+        F.col("geometry.coordinates").alias("coordinates"),
+    )

@@ -1,0 +1,150 @@
+"""Read a table of an SQLite database file as a DataFrame, in parallel rowid ranges.
+
+The postings may arrive as an SQLite table whose row id is the load order. The reader is
+a Python data source: the driver only reads the table's column names and its rowid
+bounds; each task opens the file read-only and reads its own rowid range. Every column
+arrives as text (SQLite columns may mix types), and the rowid becomes `row_seq`; casting
+and renaming happen afterwards in `conform_raw`. The file must sit on a path every
+executor can read.
+"""
+
+from __future__ import annotations
+
+import sqlite3
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+from stellenspark.schema import BENEFITS, RAW_SCHEMA
+
+FORMAT = "stellenspark_sqlite"
+
+# Column names of the postings table as the dashboard's database stores them, in
+# canonical order: row fields first, then the 20 benefit flags in catalogue order.
+SOURCE_COLUMNS: tuple[str, ...] = (
+    "MongoDB_ID",
+    "Portal_Name",
+    "Datum",
+    "Land",
+    "Bundesland",
+    "Beschäftigungsart",
+    "Zeitmodell",
+    "Berufserfahrung_vorausgesetzt",
+    "Position",
+    "Unternehmen",
+    "Unternehmensgröße",
+    "Kategorie",
+    "Job_Titel",
+    "Gehalt_anhand_von_Tarifklassen",
+    "Überstundenvergütung",
+    "Gehaltserhöhungen",
+    "Aktienoptionen_Gewinnbeteiligung",
+    "Boni",
+    "Sonderzahlungen",
+    "13. Gehalt",
+    "Betriebliche_Altersvorsorge",
+    "Flexible_Arbeitsmodelle",
+    "Homeoffice",
+    "Arbeitsumfeld_Ausstattung",
+    "Weiterbildung_und_Entwicklungsmöglichkeiten",
+    "Gesundheit_und_Wohlbefinden",
+    "Finanzielle_Vergünstigungen",
+    "Mobilitätsangebote",
+    "Verpflegung",
+    "Zusätzliche_Urlaubstage",
+    "Familien_Unterstützung",
+    "Onboarding_und_Mentoring_Programme",
+    "Teamevents_Firmenfeiern",
+)
+
+# The same columns under their canonical names (row_seq comes from the rowid).
+CANONICAL_NAMES: tuple[str, ...] = tuple(f for f in RAW_SCHEMA.fieldNames() if f != "row_seq")
+
+
+def _quote(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"'
+
+
+class RowidRange(InputPartition):
+    def __init__(self, low: int, high: int):
+        self.low, self.high = low, high
+
+
+class SqliteTableReader(DataSourceReader):
+    def __init__(self, path: str, table: str, columns: list[str], ranges: int):
+        self.path, self.table, self.columns, self.ranges = path, table, columns, ranges
+
+    def partitions(self) -> list[RowidRange]:
+        with sqlite3.connect(f"file:{self.path}?mode=ro", uri=True) as con:
+            low, high = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(self.table)}").fetchone()
+        if low is None:
+            return [RowidRange(0, -1)]
+        step = max(1, -(-(high - low + 1) // self.ranges))
+        return [RowidRange(a, min(a + step - 1, high)) for a in range(low, high + 1, step)]
+
+    def read(self, partition: RowidRange) -> Iterator[tuple]:
+        cols = ", ".join(f"CAST({_quote(c)} AS TEXT)" for c in self.columns)
+        sql = f"SELECT rowid, {cols} FROM {_quote(self.table)} WHERE rowid BETWEEN ? AND ? ORDER BY rowid"
+        con = sqlite3.connect(f"file:{self.path}?mode=ro", uri=True)
+        try:
+            for row in con.execute(sql, (partition.low, partition.high)):
+                yield row
+        finally:
+            con.close()
+
+
+class SqliteTableSource(DataSource):
+    """Options: path (database file), table, ranges (number of rowid ranges, default 8)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return FORMAT
+
+    def _columns(self) -> list[str]:
+        with sqlite3.connect(f"file:{self.options['path']}?mode=ro", uri=True) as con:
+            info = con.execute(f"PRAGMA table_info({_quote(self.options['table'])})").fetchall()
+        if not info:
+            raise ValueError(f"no table {self.options['table']} in {self.options['path']}")
+        return [r[1] for r in info]
+
+    def schema(self) -> str:
+        return ", ".join(["row_seq bigint"] + [f"`{c.replace('`', '``')}` string" for c in self._columns()])
+
+    def reader(self, schema) -> SqliteTableReader:
+        cols = [f.name for f in schema.fields if f.name != "row_seq"]
+        return SqliteTableReader(
+            self.options["path"], self.options["table"], cols, int(self.options.get("ranges", "8"))
+        )
+
+
+def read_sqlite(spark: SparkSession, path: str, table: str, ranges: int = 8) -> DataFrame:
+    """Every row and column of an SQLite table, as text, with its rowid as row_seq."""
+    spark.dataSource.register(SqliteTableSource)
+    return (
+        spark.read.format(FORMAT)
+        .option("path", path)
+        .option("table", table)
+        .option("ranges", str(ranges))
+        .load()
+    )
+
+
+def conform_raw(source: DataFrame) -> DataFrame:
+    """Source-named text columns to the raw postings schema: renamed, then cast.
+
+    Renaming comes first, since a name such as '13. Gehalt' would otherwise be read as a
+    nested field. Benefit columns the source lacks are left out; a missing row field
+    fails. Casts fail loudly on text that is not a number under ANSI mode.
+    """
+    rename = dict(zip(SOURCE_COLUMNS, CANONICAL_NAMES))
+    present = {c for c in source.columns}
+    missing = [s for s, c in rename.items() if c not in BENEFITS and s not in present]
+    if missing:
+        raise ValueError(f"source table lacks columns: {', '.join(missing)}")
+    renamed = source.withColumnsRenamed({s: c for s, c in rename.items() if s in present})
+    types = {f.name: f.dataType for f in RAW_SCHEMA.fields}
+    return renamed.select(
+        *[F.col(c).cast(types[c]).alias(c) for c in RAW_SCHEMA.fieldNames() if c in renamed.columns]
+    )
