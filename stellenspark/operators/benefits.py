@@ -32,6 +32,38 @@ def offered_count(flag: str):
     return F.when(F.col(flag) == 1, F.lit(1)).otherwise(F.lit(0))
 
 
+def offered_mask(benefits: Sequence[str]):
+    """All offered flags of a row packed into one number: bit i set when benefit i is offered."""
+    mask = F.lit(0).cast("long")
+    for i, b in enumerate(benefits):
+        mask = mask.bitwiseOR(F.when(F.col(b) == 1, F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
+    return mask
+
+
+def first_offered(rows: DataFrame, keys: Sequence[str], mask: str = "offered", order: str = "row_seq") -> DataFrame:
+    """Per key, the offered-flags mask of the row with the smallest `order`.
+
+    `min_by` over two fixed-width values runs as a hash aggregate with map-side combining,
+    so a hot key is reduced before the shuffle.
+    """
+    return rows.groupBy(*keys).agg(F.min_by(mask, order).alias(mask))
+
+
+def shares_from_masks(
+    first: DataFrame,
+    catalog: DataFrame,
+    group_cols: Sequence[str],
+    benefits: Sequence[str],
+    mask: str = "offered",
+) -> DataFrame:
+    """Benefit shares from one offered-flags mask per posting (and group)."""
+    aggs = [F.count(F.lit(1)).alias("n_postings")] + [
+        F.sum(F.col(mask).bitwiseAND(F.lit(1 << i)).cast("boolean").cast("long")).cast("long").alias(b)
+        for i, b in enumerate(benefits)
+    ]
+    return shares_from_sums(first.groupBy(*group_cols).agg(*aggs), group_cols, catalog, benefits)
+
+
 def benefit_sums(
     first_rows: DataFrame, group_cols: Sequence[str], benefits: Sequence[str]
 ) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stellenspark.functions.text import segment_caption
-from stellenspark.operators.benefits import benefit_shares, present_benefits
-from stellenspark.operators.dedup import count_postings, keep_first
+from stellenspark.operators.benefits import first_offered, offered_mask, present_benefits, shares_from_masks
+from stellenspark.operators.dedup import count_postings
 
 
 @dataclass(frozen=True)
@@ -47,9 +47,9 @@ def segment_benefit_shares(
 ) -> DataFrame:
     """Benefit shares of each segment's first rows per posting; empty segments give no rows."""
     flags = present_benefits(df)
-    tagged = tag_segments(df.select("row_seq", "posting_id", "job_title", "company", *flags), segments, col)
-    first = keep_first(tagged, [col, "posting_id"], flags)
-    return benefit_shares(first, catalog, [col], flags)
+    rows = df.select("row_seq", "posting_id", "job_title", "company", offered_mask(flags).alias("offered"))
+    first = first_offered(tag_segments(rows, segments, col), [col, "posting_id"])
+    return shares_from_masks(first, catalog, [col], flags)
 
 
 def title_segment_rows(df: DataFrame, titles: DataFrame, col: str = "segment") -> DataFrame:

@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stellenspark.functions.shares import share_pct
-from stellenspark.operators.benefits import benefit_shares as shares_of, offered_count, present_benefits
-from stellenspark.operators.dedup import keep_first
+from stellenspark.operators.benefits import (
+    first_offered,
+    offered_mask,
+    present_benefits,
+    shares_from_masks,
+)
 from stellenspark.operators.nationwide import expand_nationwide
 from stellenspark.operators.segments import (
     Segment,
@@ -34,8 +38,8 @@ def benefit_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of postings offering each benefit, over all postings."""
     raw = raw_postings(spark, data_dir)
     flags = present_benefits(raw)
-    first = keep_first(raw, ["posting_id"], flags)
-    return shares_of(first, benefit_catalog(spark, data_dir), [], flags)
+    first = first_offered(raw.withColumn("offered", offered_mask(flags)), ["posting_id"])
+    return shares_from_masks(first, benefit_catalog(spark, data_dir), [], flags)
 
 
 _FIRST_ROWS = """f AS (
@@ -46,11 +50,18 @@ _FIRST_ROWS = """f AS (
 BENEFIT_SHARES_SQL = f"WITH {_FIRST_ROWS},{benefit_share_sql('f', [])}"
 
 
+def first_offered_with_order(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the first row's load order and offered mask (kept for a later dedup)."""
+    return rows.groupBy(*keys).agg(
+        F.min("row_seq").alias("row_seq"), F.min_by("offered", "row_seq").alias("offered")
+    )
+
+
 def _grouped_shares(spark: SparkSession, data_dir: str, rows: DataFrame, group: str) -> DataFrame:
     flags = present_benefits(rows)
-    grouped = rows.where(F.col(group).isNotNull())
-    first = keep_first(grouped, [group, "posting_id"], flags)
-    return shares_of(first, benefit_catalog(spark, data_dir), [group], flags)
+    grouped = rows.where(F.col(group).isNotNull()).withColumn("offered", offered_mask(flags))
+    first = first_offered(grouped, [group, "posting_id"])
+    return shares_from_masks(first, benefit_catalog(spark, data_dir), [group], flags)
 
 
 def _grouped_sql(source: str, group: str) -> str:
@@ -105,8 +116,15 @@ def benefit_shares_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benefit shares per state, a nationwide posting counting in each of the 16 states."""
     raw = raw_postings(spark, data_dir)
     flags = present_benefits(raw)
-    rows = expand_nationwide(raw.select("row_seq", "posting_id", "state", *flags))
-    return _grouped_shares(spark, data_dir, rows, "state")
+    rows = raw.where(F.col("state").isNotNull()).select(
+        "row_seq", "posting_id", "state", offered_mask(flags).alias("offered")
+    )
+    # First rows per stored state value before spreading, so each nationwide posting is
+    # copied 16 times once, not once per row; a second pass keeps the first per state.
+    per_value = first_offered_with_order(rows, ["state", "posting_id"])
+    spread = expand_nationwide(per_value)
+    first = first_offered(spread, ["state", "posting_id"])
+    return shares_from_masks(first, benefit_catalog(spark, data_dir), ["state"], flags)
 
 
 BENEFIT_SHARES_BY_STATE_SQL = f"""WITH e AS (
@@ -118,9 +136,12 @@ def compare_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benefit shares for one segment per distinct watchlist title."""
     raw = raw_postings(spark, data_dir)
     flags = present_benefits(raw)
-    rows = title_segment_rows(raw, read_table(spark, data_dir, "title_watchlist"))
-    first = keep_first(rows, ["segment", "posting_id"], flags)
-    return shares_of(first, benefit_catalog(spark, data_dir), ["segment"], flags)
+    rows = title_segment_rows(
+        raw.select("row_seq", "posting_id", "job_title", offered_mask(flags).alias("offered")),
+        read_table(spark, data_dir, "title_watchlist"),
+    )
+    first = first_offered(rows, ["segment", "posting_id"])
+    return shares_from_masks(first, benefit_catalog(spark, data_dir), ["segment"], flags)
 
 
 COMPARE_SEGMENTS_SQL = """WITH s AS (SELECT DISTINCT title AS segment FROM title_watchlist),
@@ -150,8 +171,8 @@ def benefits_per_posting_distribution(spark: SparkSession, data_dir: str) -> Dat
     """How many postings offer 0, 1, 2, ... of the benefits, with each count's share."""
     raw = raw_postings(spark, data_dir)
     flags = present_benefits(raw)
-    first = keep_first(raw, ["posting_id"], flags)
-    n_benefits = sum((offered_count(b) for b in flags), F.lit(0)).cast("int")
+    first = first_offered(raw.withColumn("offered", offered_mask(flags)), ["posting_id"])
+    n_benefits = F.bit_count("offered").cast("int")
     counts = first.groupBy(n_benefits.alias("n_benefits")).agg(F.count(F.lit(1)).alias("n_postings"))
     # At most one row per possible benefit count, so the global window is tiny.
     total = F.sum("n_postings").over(Window.partitionBy())

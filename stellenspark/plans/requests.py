@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from stellenspark.functions.shares import round2_even
 from stellenspark.functions.text import segment_caption
-from stellenspark.operators.benefits import benefit_shares, present_benefits
+from stellenspark.operators.benefits import (
+    first_offered,
+    offered_mask,
+    present_benefits,
+    shares_from_masks,
+)
 from stellenspark.operators.dedup import count_postings, keep_first
 from stellenspark.operators.overview import headline_figures, size_rank, state_counts
 from stellenspark.operators.requests import request_rows, requests_by_side, side_rows
@@ -208,11 +213,13 @@ FROM rs LEFT JOIN c ON c.request_id = rs.request_id AND c.side = rs.side"""
 
 def request_benefit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per selection: benefit shares of the left and right segments side by side."""
-    raw = raw_postings(spark, data_dir)
-    flags = present_benefits(raw)
-    tagged = _side_pairs(spark, data_dir, flags)
-    first = keep_first(tagged, ["request_id", "side", "posting_id"], flags)
-    return benefit_shares(first, benefit_catalog(spark, data_dir), ["request_id", "side"], flags)
+    requests = _requests(spark, data_dir)
+    rows = _rows(spark, data_dir)
+    flags = present_benefits(rows)
+    rows = rows.withColumn("offered", offered_mask(flags))
+    pairs = request_rows(rows, requests, ["row_seq", "posting_id", "job_title", "company", "offered"])
+    first = first_offered(side_rows(pairs, requests), ["request_id", "side", "posting_id"])
+    return shares_from_masks(first, benefit_catalog(spark, data_dir), ["request_id", "side"], flags)
 
 
 _SIDE_FIRST_ROWS = """f AS (
