@@ -5,15 +5,16 @@ and experience. The company and job-title dropdowns of the comparison page apply
 filter but position, plus the other dropdown of their side.
 
 Options only need distinct values, so posting rows are first reduced to their distinct
-combinations of filter dimensions and option value; requests are matched against those
-combinations, never against every row.
+combinations of filter columns; saved selections are matched against those combinations,
+never against every row. All six list dropdowns come from one match over one combination
+table, and both comparison dropdowns from another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellenspark.functions.dates import month_label_from_key
@@ -27,72 +28,68 @@ from stellenspark.operators.requests import (
     WORK_TIME,
     FilterDim,
     RequestMatcher,
-    side_rows,
 )
 from stellenspark.schema import HOME_COUNTRY, SIZES
 
-FACET_COLUMNS = ("request_id", "value", "label", "sort_rank")
-SIDE_FACET_COLUMNS = ("request_id", "side", "value", "label", "sort_rank")
+LIST_FACET_NAMES = tuple(d.name for d in LIST_DIMS)
 
 
-def _code_point_rank(keys: Sequence[str]):
+def _code_point_rank(keys: Sequence[str]) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("value").asc()))
 
 
 def list_combinations(rows: DataFrame) -> DataFrame:
-    """Distinct combinations of the six dropdown columns, with whether the row is in Germany.
-
-    All six dropdowns read this one small table instead of the posting rows.
-    """
+    """Distinct combinations of the six dropdown columns, with whether the row is in Germany."""
     cols = sorted({d.row_column for d in LIST_DIMS})
     return rows.select(*cols, (F.col("country") == F.lit(HOME_COUNTRY)).alias("__home")).distinct()
 
 
-def list_facet(
+def _offered_value(dim: FilterDim) -> Column:
+    """The value a row offers in `dim`'s dropdown (null when it offers none)."""
+    v = F.col(dim.row_column)
+    if dim is STATE:
+        return F.when(F.col("__home"), v)
+    if dim.name == "company_size":
+        return F.when(v.isin(list(SIZES)), v)
+    return v
+
+
+def list_facets(
     rows: DataFrame,
     requests: DataFrame,
-    dim: FilterDim,
+    names: Sequence[str] = LIST_FACET_NAMES,
     matcher: RequestMatcher | None = None,
-    combos: DataFrame | None = None,
 ) -> DataFrame:
-    """Options of one multi-select dropdown per request: (request_id, value, label, sort_rank).
+    """Options of the multi-select dropdowns `names`: (request_id, facet, value, label, sort_rank).
 
     Values sort by code point, except months (by key, with German labels) and company
     sizes (the nine known classes only, in size order).
     """
     matcher = matcher or RequestMatcher(requests)
-    base = list_combinations(rows) if combos is None else combos
-    others = [d for d in LIST_DIMS if d is not dim]
-    if dim is STATE:
-        base = base.where(F.col("__home"))
-    if dim.name == "company_size":
-        base = base.where(F.col(dim.row_column).isin(list(SIZES)))
-    # The combinations are already distinct; the options' own distinct follows the match.
-    narrowed = base.where(F.col(dim.row_column).isNotNull())
+    variants = [
+        (d.name, [o for o in LIST_DIMS if o is not d], _offered_value(d))
+        for d in LIST_DIMS
+        if d.name in names
+    ]
     options = (
-        matcher.match(narrowed, others, keep=[dim.row_column])
-        .select("request_id", F.col(dim.row_column).alias("value"))
+        matcher.match_variants(list_combinations(rows), variants)
+        .withColumnRenamed("variant", "facet")
         .distinct()
     )
-    if dim.name == "month":
-        return options.select(
-            "request_id",
-            "value",
-            month_label_from_key("value").alias("label"),
-            _code_point_rank(["request_id"]).alias("sort_rank"),
-        )
-    if dim.name == "company_size":
-        return options.select(
-            "request_id", "value", F.col("value").alias("label"), size_rank("value").alias("sort_rank")
-        )
+    label = F.when(F.col("facet") == "month", month_label_from_key("value")).otherwise(F.col("value"))
+    rank = F.when(F.col("facet") == "company_size", size_rank("value")).otherwise(
+        _code_point_rank(["request_id", "facet"])
+    )
     return options.select(
-        "request_id",
-        "value",
-        F.col("value").alias("label"),
-        _code_point_rank(["request_id"]).alias("sort_rank"),
+        "request_id", "facet", "value", label.alias("label"), rank.cast("int").alias("sort_rank")
     )
 
 
+def list_facet(rows: DataFrame, requests: DataFrame, dim: FilterDim) -> DataFrame:
+    """Options of one multi-select dropdown per request: (request_id, value, label, sort_rank)."""
+    return list_facets(rows, requests, [dim.name]).drop("facet")
+
+
 # Filters the comparison dropdowns apply: everything but position.
 COMPARISON_DIMS: tuple[FilterDim, ...] = tuple(d for d in LIST_DIMS if d is not POSITION) + (
     WORK_TIME,
@@ -101,34 +98,58 @@ COMPARISON_DIMS: tuple[FilterDim, ...] = tuple(d for d in LIST_DIMS if d is not
 )
 
 
-def side_facet(
-    rows: DataFrame, requests: DataFrame, value: str, matcher: RequestMatcher | None = None
+def side_facets(
+    rows: DataFrame,
+    requests: DataFrame,
+    values: Sequence[str] = ("company", "job_title"),
+    matcher: RequestMatcher | None = None,
 ) -> DataFrame:
-    """Options of a comparison dropdown per request and side.
+    """Options of the comparison dropdowns: (request_id, facet, side, value, label, sort_rank).
 
-    value='company': companies given the side's job title; value='job_title': job titles
+    facet 'company': companies given the side's job title; facet 'job_title': job titles
     given the side's company. The other dropdown's selection applies only when set.
     """
-    other = "job_title" if value == "company" else "company"
-    cols = sorted({d.row_column for d in COMPARISON_DIMS} | {value, other})
-    combos = rows.where(F.col(value).isNotNull()).select(*cols).distinct()
     matcher = matcher or RequestMatcher(requests)
-    matched = matcher.match(combos, COMPARISON_DIMS, keep=[value, other])
-    # Only the other dropdown's selection narrows this one: blank out this side's own.
-    own_title, own_company = ("left_title", "left_company"), ("right_title", "right_company")
-    reqs = requests
-    for title_col, company_col in (own_title, own_company):
-        blanked = company_col if value == "company" else title_col
-        reqs = reqs.withColumn(blanked, F.lit(None).cast("string"))
-    options = (
-        side_rows(matched, reqs)
-        .select("request_id", "side", F.col(value).alias("value"))
-        .distinct()
+    cols = sorted({d.row_column for d in COMPARISON_DIMS} | {"job_title", "company"})
+    combos = (
+        rows.where(F.col("company").isNotNull() | F.col("job_title").isNotNull()).select(*cols).distinct()
     )
+    matched = matcher.match(combos, COMPARISON_DIMS, keep=["job_title", "company"])
+    sides = requests.select("request_id", "left_title", "left_company", "right_title", "right_company")
+    joined = matched.join(sides, "request_id", "inner")
+
+    def allowed(selection: str, column: str) -> Column:
+        sel = F.col(selection)
+        return sel.isNull() | (sel == "") | (F.col(column) == sel)
+
+    def option(facet: str, side: str, selection: str, other: str) -> Column:
+        ok = F.col(facet).isNotNull() & allowed(selection, other)
+        return F.when(
+            ok, F.struct(F.lit(facet).alias("facet"), F.lit(side).alias("side"), F.col(facet).alias("value"))
+        )
+
+    entries = []
+    if "company" in values:
+        entries += [
+            option("company", "left", "left_title", "job_title"),
+            option("company", "right", "right_title", "job_title"),
+        ]
+    if "job_title" in values:
+        entries += [
+            option("job_title", "left", "left_company", "company"),
+            option("job_title", "right", "right_company", "company"),
+        ]
+    options = joined.select("request_id", F.inline(F.array_compact(F.array(*entries)))).distinct()
     return options.select(
         "request_id",
+        "facet",
         "side",
         "value",
         F.col("value").alias("label"),
-        _code_point_rank(["request_id", "side"]).alias("sort_rank"),
+        _code_point_rank(["request_id", "facet", "side"]).alias("sort_rank"),
     )
+
+
+def side_facet(rows: DataFrame, requests: DataFrame, value: str) -> DataFrame:
+    """Options of one comparison dropdown per request and side."""
+    return side_facets(rows, requests, [value]).drop("facet")

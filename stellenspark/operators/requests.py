@@ -222,6 +222,54 @@ class RequestMatcher:
         return at.join(self.positions, "__pos", "inner").select("request_id", *keep)
 
 
+    def match_variants(
+        self,
+        rows: DataFrame,
+        variants: Sequence[tuple[str, Sequence[FilterDim], Column]],
+    ) -> DataFrame:
+        """(request_id, variant, value) for several filter variants in one pass over `rows`.
+
+        Each variant names the dimensions it applies and the row value it reports. The
+        words of each dimension are looked up once per row and ANDed per variant, so one
+        scan and one match serve every variant (for instance the six dropdowns, each
+        ignoring its own dimension). Rows whose value is null report nothing.
+        """
+        indexed = rows.crossJoin(self.index)
+        index = F.col(INDEX_COLUMN)
+        used = {d.name: d for _, dims, _ in variants for d in dims}
+        per_dim = indexed.select(
+            "*",
+            *[
+                F.coalesce(
+                    F.when(d.row_value().isNotNull(), F.element_at(index["masks"][f"{d.name}_by_value"], d.row_value())),
+                    index["masks"][f"{d.name}_wild"],
+                ).alias(f"__d_{name}")
+                for name, d in used.items()
+            ],
+        )
+        entries = []
+        for vname, dims, value in variants:
+            for w in range(self.n_words):
+                word = None
+                for d in dims:
+                    x = F.element_at(F.col(f"__d_{d.name}"), w + 1)
+                    word = x if word is None else word.bitwiseAND(x)
+                entries.append(
+                    F.struct(
+                        F.lit(vname).alias("variant"),
+                        F.lit(w).alias("w"),
+                        F.when(value.isNotNull(), word).otherwise(F.lit(0).cast("long")).alias("mask"),
+                        value.cast("string").alias("value"),
+                    )
+                )
+        nonzero = per_dim.select(F.inline(F.array(*entries))).where(F.col("mask") != 0)
+        bits = nonzero.select(
+            "variant", "w", "mask", "value", F.explode(F.sequence(F.lit(0), F.lit(_WORD - 1))).alias("__b")
+        ).where(F.call_function("shiftright", F.col("mask"), F.col("__b")).bitwiseAND(F.lit(1)) == 1)
+        at = bits.select((F.col("w") * _WORD + F.col("__b")).alias("__pos"), "variant", "value")
+        return at.join(self.positions, "__pos", "inner").select("request_id", "variant", "value")
+
+
 def match_requests(
     rows: DataFrame,
     requests: DataFrame,

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stellenspark.operators import requests as rq
-from stellenspark.operators.facets import list_combinations, list_facet, side_facet
+from stellenspark.operators.facets import list_facet, list_facets, side_facet, side_facets
 from stellenspark.plans.sql_parts import POSTINGS_CTE, SIZES_SQL, sql_list
 from stellenspark.schema import GERMAN_MONTHS, HOME_COUNTRY, SIZES
 from stellenspark.sources.postings import raw_postings, read_table, with_posting_day
@@ -59,39 +57,21 @@ def facet_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_facet(*_inputs(spark, data_dir), "job_title")
 
 
-_FACETS = (
-    ("portal", rq.PORTAL),
-    ("state", rq.STATE),
-    ("month", rq.MONTH),
-    ("industry", rq.INDUSTRY),
-    ("position", rq.POSITION),
-    ("company_size", rq.COMPANY_SIZE),
-)
-
-
 def request_facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All dropdown options of every selection in one result, tagged by dropdown and side."""
+    """All dropdown options of every selection in one result, tagged by dropdown and side.
+
+    One matcher serves both passes: one over the combinations of the six list columns for
+    all list dropdowns, one over the comparison columns for both comparison dropdowns.
+    """
     rows, requests = _inputs(spark, data_dir)
     matcher = rq.RequestMatcher(requests)
-    combos = list_combinations(rows)
-    parts = [
-        list_facet(rows, requests, dim, matcher, combos).select(
-            "request_id",
-            F.lit(name).alias("facet"),
-            F.lit(None).cast("string").alias("side"),
-            "value",
-            "label",
-            "sort_rank",
-        )
-        for name, dim in _FACETS
-    ]
-    parts += [
-        side_facet(rows, requests, value, matcher).select(
-            "request_id", F.lit(value).alias("facet"), "side", "value", "label", "sort_rank"
-        )
-        for value in ("company", "job_title")
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    lists = list_facets(rows, requests, matcher=matcher).select(
+        "request_id", "facet", F.lit(None).cast("string").alias("side"), "value", "label", "sort_rank"
+    )
+    sides = side_facets(rows, requests, matcher=matcher).select(
+        "request_id", "facet", "side", "value", "label", "sort_rank"
+    )
+    return lists.unionByName(sides)
 
 
 # ---------------------------------------------------------------------------------------
