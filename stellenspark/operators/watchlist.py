@@ -80,53 +80,51 @@ REPLAY_SCHEMA = T.StructType(
 )
 
 
-# Separator controls that Python counts as white space but Unicode's White_Space does not.
-_NOT_UNICODE_SPACE = "\x1c\x1d\x1e\x1f"
-
-
-def _blank(text) -> bool:
-    """Null or only Unicode white space, as the Spark-side blank test decides."""
-    if text is None or (isinstance(text, float) and pd.isna(text)):
-        return True
-    return all(ch.isspace() and ch not in _NOT_UNICODE_SPACE for ch in text)
-
-
-def _replay_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one segment: its start list (kind 'start', in order) then its edits in order."""
-    pdf = pdf.sort_values(["kind_rank", "k1", "k2"], kind="stable")
-    current: list[str] = []
-    out = []
-    segment = int(pdf["segment"].iloc[0])
-    for row in pdf.itertuples(index=False):
-        if row.kind_rank == 0:
-            current.append(row.title)
-            continue
-        action = row.action
-        if action == "add":
-            if not _blank(row.title) and row.title not in current:
-                current.append(row.title)
-        elif action == "remove":
-            if row.title in current:
-                current.remove(row.title)
-        elif action == "remove_at":
-            if row.position is not None and not pd.isna(row.position):
-                p = int(row.position)
-                if 0 <= p < len(current):
-                    del current[p]
-        elif action == "clear":
-            current = []
-        elif action == "publish":
-            out.extend((segment, int(row.edit_id), i, t) for i, t in enumerate(current))
-    out.extend((segment, None, i, t) for i, t in enumerate(current))
-    return pd.DataFrame(out, columns=["segment", "snapshot_edit_id", "pos", "title"])
-
-
 def replay_edits(titles: DataFrame, edits: DataFrame) -> DataFrame:
     """Every published version of the list and the final list, from the start list and its log.
 
     Output (snapshot_edit_id, pos, title): one row per entry of each version recorded by a
     'publish' edit, and of the list after all edits with snapshot_edit_id null.
     """
+    # Separator controls that Python counts as white space but Unicode's White_Space does not.
+    not_unicode_space = "\x1c\x1d\x1e\x1f"
+
+    def blank(text) -> bool:
+        """Null or only Unicode white space, as the Spark-side blank test decides."""
+        if text is None or (isinstance(text, float) and pd.isna(text)):
+            return True
+        return all(ch.isspace() and ch not in not_unicode_space for ch in text)
+
+    # Defined here so that it travels to the Python workers by value with what it uses.
+    def replay_segment(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Replay one segment: its start list (kind_rank 0, in order) then its edits in order."""
+        pdf = pdf.sort_values(["kind_rank", "k1", "k2"], kind="stable")
+        current: list[str] = []
+        out = []
+        segment = int(pdf["segment"].iloc[0])
+        for row in pdf.itertuples(index=False):
+            if row.kind_rank == 0:
+                current.append(row.title)
+                continue
+            action = row.action
+            if action == "add":
+                if not blank(row.title) and row.title not in current:
+                    current.append(row.title)
+            elif action == "remove":
+                if row.title in current:
+                    current.remove(row.title)
+            elif action == "remove_at":
+                if row.position is not None and not pd.isna(row.position):
+                    p = int(row.position)
+                    if 0 <= p < len(current):
+                        del current[p]
+            elif action == "clear":
+                current = []
+            elif action == "publish":
+                out.extend((segment, int(row.edit_id), i, t) for i, t in enumerate(current))
+        out.extend((segment, None, i, t) for i, t in enumerate(current))
+        return pd.DataFrame(out, columns=["segment", "snapshot_edit_id", "pos", "title"])
+
     order = ["edited_at", "edit_id"]
     segmented = running_count(edits, order, F.col("action") == "clear", "segment")
     edit_rows = segmented.select(
@@ -150,7 +148,7 @@ def replay_edits(titles: DataFrame, edits: DataFrame) -> DataFrame:
         F.lit(None).cast("long").alias("position"),
     )
     rows = start_rows.unionByName(edit_rows)
-    replayed = rows.groupBy("segment").applyInPandas(_replay_segment, REPLAY_SCHEMA)
+    replayed = rows.groupBy("segment").applyInPandas(replay_segment, REPLAY_SCHEMA)
     # The final list is the end state of the last segment only.
     last = rows.agg(F.max("segment").alias("segment"))
     finals = replayed.where(F.col("snapshot_edit_id").isNull()).join(last, "segment", "left_semi")
