@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +87,8 @@ def load_title_table(spark: SparkSession, path: str) -> DataFrame:
     empty = spark.createDataFrame([], TITLES_SCHEMA)
     try:
         table = spark.read.parquet(path)
-    except AnalysisException:
+    except (AnalysisException, Py4JJavaError):
+        # Missing, or not readable as a table (its footer cannot be read).
         return empty
     if not {"ord", "title"} <= set(table.columns):
         return empty

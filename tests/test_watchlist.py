@@ -129,3 +129,14 @@ def test_admin_update_publishes_extended_list(spark, tiny_dir):
     docs = {r["_id"]: r for r in jobs.watchlist_admin_update(spark, tiny_dir).collect()}
     assert docs[jobs.PUBLISHED_KEY].job_titles == want
     assert docs[jobs.PUBLISHED_KEY]["count"] == len(want)
+
+
+def test_stored_table_missing_or_unreadable_loads_empty(spark, tmp_path):
+    from stellenspark.sources.stores import load_title_table
+
+    assert load_title_table(spark, str(tmp_path / "absent")).count() == 0
+    bad = tmp_path / "bad"
+    bad.mkdir()
+    # Made-up corrupted file content for the test.
+    (bad / "part-0.parquet").write_bytes(b"this is not parquet")
+    assert load_title_table(spark, str(bad)).count() == 0
