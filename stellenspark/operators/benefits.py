@@ -10,18 +10,6 @@ from pyspark.sql import functions as F
 from stellenspark.functions.shares import share_pct, share_text
 from stellenspark.schema import BENEFITS
 
-SHARE_COLUMNS = (
-    "benefit",
-    "label",
-    "category",
-    "n_offering",
-    "n_postings",
-    "share_pct",
-    "share_text",
-    "share_rank",
-)
-
-
 def present_benefits(df: DataFrame, benefits: Sequence[str] = BENEFITS) -> list[str]:
     """The benefit flag columns that `df` actually has, in catalogue order."""
     return [b for b in benefits if b in df.columns]

@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 from stellenspark.functions.text import is_blank
 from stellenspark.operators.ordering import positions, running_count
 
-LIST_COLUMNS = ("pos", "title", "origin")
-
-
 def with_positions(titles: DataFrame) -> DataFrame:
     """(pos, ord, title): 0-based list positions in `ord` order."""
     return positions(titles.select("ord", "title"), ["ord"]).select("pos", "ord", "title")
