@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,9 @@ def tag_segments(df: DataFrame, segments: Sequence[Segment], col: str = "segment
     names = F.array_compact(
         F.array(*[F.when(s.predicate(), F.lit(s.name)) for s in segments])
     )
-    return df.select("*", F.explode(names).alias(col))
+    # Rows in no segment are dropped by a plain filter first, which reaches the scan.
+    in_any = reduce(lambda a, b: a | b, [s.predicate() for s in segments])
+    return df.where(in_any).select("*", F.explode(names).alias(col))
 
 
 def segment_benefit_shares(
