@@ -15,11 +15,11 @@ NGRAMS = Ngrams(gaps=(1, 2), lower=True)
 def ftrl(
     rows: list[np.ndarray],
     labels: np.ndarray,
-    rate: float = 0.3,
+    rate: float = 3.0,
     smooth: float = 1.0,
-    l1: float = 1.0,
+    l1: float = 6.0,
     l2: float = 0.1,
-    passes: int = 4,
+    passes: int = 6,
 ) -> np.ndarray:
     """Weights of a logistic regression, the last one a constant without penalty.
 
