@@ -219,8 +219,8 @@ def score_block(
         "score": per_text(logs[block.pair_of]),
     }
     mine = own & (pairs > 0)
-    lost = np.bincount(block.before[mine], ((pairs - kept) / context)[mine], len(words))
-    lower = np.bincount(block.before[mine], alone[block.after[mine]], len(words))
+    lost = np.bincount(block.before[mine], ((pairs - kept) / context)[mine], len(words)).astype(float)
+    lower = np.bincount(block.before[mine], alone[block.after[mine]], len(words)).astype(float)
     missed = np.flatnonzero(pairs[block.pair_of] == 0)
     gaps, times = np.unique(block.before[block.pair_of[missed]] * len(block.sizes) + block.text[missed], return_counts=True)
     ends = np.searchsorted(gaps, np.arange(len(words) + 1) * len(block.sizes)).astype(np.int32)

@@ -66,7 +66,8 @@ def fit(sample: DataFrame, ngrams: Ngrams, learn: Callable) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"model": pa.array([model.tobytes()], pa.binary())})
 
     rows = sample.select("doc_id", "label", slots("text").alias("slots"))
-    return np.frombuffer(rows.repartition(1).mapInArrow(run, "model binary").first()[0], np.float32)
+    found = rows.repartition(1).mapInArrow(run, "model binary").first()
+    return np.frombuffer(found[0], np.float32) if found else learn([], np.empty(0))
 
 
 def scorer(
