@@ -1,38 +1,51 @@
 """Positions and running totals over a global order without a single-task window.
 
-A window with no partition key sorts the whole input in one task. Here rows are range
-partitioned by the order instead: each range numbers (or sums) its own rows, and a table
-with one row per range supplies what all earlier ranges contribute.
+A window with no partition key sorts the whole input in one task. Here rows are put into
+ranges of the order instead: each range numbers (or sums) its own rows, and a table with one
+row per range supplies what all earlier ranges contribute.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+SAMPLED_PER_RANGE = 20
 
-def _ranges(df: DataFrame, order: Sequence[str], n_ranges: int | None) -> DataFrame:
+
+def with_range(df: DataFrame, order: Sequence[str], n_ranges: int | None = None) -> DataFrame:
+    """`df` plus `__range`: the number of the range a row falls into, ascending in `order`.
+
+    The borders are a short list taken from the rows with the smallest hashes, and the number is
+    an expression over it, so a row gets the same range however often the plan computes it.
+    """
     n = n_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
+    at = F.struct(*order)
+    sample = df.select(at.alias("__at")).orderBy(F.xxhash64("__at"), "__at").limit(n * SAMPLED_PER_RANGE)
+    borders = sample.agg(F.sort_array(F.collect_list("__at")).alias("__sorted")).select(
+        F.filter("__sorted", lambda _, i: i % SAMPLED_PER_RANGE == SAMPLED_PER_RANGE - 1).alias("__borders")
+    )
+    number = F.size(F.filter("__borders", lambda border: border <= at))
+    return df.crossJoin(F.broadcast(borders)).withColumn("__range", number).drop("__borders")
+
+
+def earlier_ranges() -> WindowSpec:
+    """All earlier ranges, for a table with one row per range."""
+    return Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def positions(
     df: DataFrame, order: Sequence[str], col: str = "pos", n_ranges: int | None = None
 ) -> DataFrame:
     """`df` plus `col`: the 0-based position of each row in `order` (which must be unique)."""
-    order = list(order)
-    ranged = _ranges(df, order, n_ranges)
+    ranged = with_range(df, order, n_ranges)
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__range").orderBy(*order)) - 1
     )
-    sizes = ranged.groupBy("__range").agg(
-        F.count(F.lit(1)).alias("__n"), F.min(F.struct(*order)).alias("__start")
-    )
-    # One row per range.
-    before = Window.orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select("__range", F.coalesce(F.sum("__n").over(earlier_ranges()), F.lit(0)).alias("__offset"))
     return (
         local.join(F.broadcast(offsets), "__range", "inner")
         .withColumn(col, (F.col("__local") + F.col("__offset")).cast("int"))
@@ -48,17 +61,11 @@ def running_count(
     n_ranges: int | None = None,
 ) -> DataFrame:
     """`df` plus `col`: how many rows up to and including this one (in `order`) satisfy `predicate`."""
-    order = list(order)
-    hit = F.when(predicate, 1).otherwise(0)
-    ranged = _ranges(df, order, n_ranges).withColumn("__hit", hit)
+    ranged = with_range(df, order, n_ranges).withColumn("__hit", F.when(predicate, 1).otherwise(0))
     upto = Window.partitionBy("__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.withColumn("__local", F.sum("__hit").over(upto))
-    sums = ranged.groupBy("__range").agg(
-        F.sum("__hit").alias("__n"), F.min(F.struct(*order)).alias("__start")
-    )
-    # One row per range.
-    before = Window.orderBy("__start").rowsBetween(Window.unboundedPreceding, -1)
-    carry = sums.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__carry"))
+    sums = ranged.groupBy("__range").agg(F.sum("__hit").alias("__n"))
+    carry = sums.select("__range", F.coalesce(F.sum("__n").over(earlier_ranges()), F.lit(0)).alias("__carry"))
     return (
         local.join(F.broadcast(carry), "__range", "inner")
         .withColumn(col, (F.col("__local") + F.col("__carry")).cast("long"))

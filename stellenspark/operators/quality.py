@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stellenspark.functions.dates import date_status
 from stellenspark.operators.benefits import present_benefits
+from stellenspark.operators.ordering import earlier_ranges, with_range
 from stellenspark.schema import NATIONWIDE, SIZES, STATES
 
 
@@ -73,20 +74,15 @@ def running_max_before(
 ) -> DataFrame:
     """`df` plus `high_water`: the largest `value` among rows with a smaller `order`.
 
-    A single window over the whole table would run in one task. Instead rows are range
-    partitioned by `order`; each range computes its own running maximum, and the maxima of
+    A single window over the whole table would run in one task. Instead rows are put into
+    ranges of `order`; each range computes its own running maximum, and the maxima of
     all earlier ranges are carried in from a table with one row per range.
     """
-    n = n_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, order).withColumn("__range", F.spark_partition_id())
+    ranged = with_range(df, [order], n_ranges)
     within = Window.partitionBy("__range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__local", F.max(value).over(within))
-    per_range = ranged.groupBy("__range").agg(
-        F.max(value).alias("__range_max"), F.min(order).alias("__range_start")
-    )
-    # One row per range: a window over these few rows is cheap in a single task.
-    earlier = Window.orderBy("__range_start").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_range.select("__range", F.max("__range_max").over(earlier).alias("__carry"))
+    per_range = ranged.groupBy("__range").agg(F.max(value).alias("__range_max"))
+    carry = per_range.select("__range", F.max("__range_max").over(earlier_ranges()).alias("__carry"))
     return (
         local.join(F.broadcast(carry), "__range", "inner")
         .withColumn("high_water", F.greatest("__local", "__carry"))

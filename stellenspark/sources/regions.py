@@ -38,8 +38,10 @@ def parse_regions(shapes: DataFrame) -> DataFrame:
     [lon, lat] pairs. n_points counts pairs over all rings, closing points included.
     """
     text = coordinates_json("coordinates")
-    polygon = F.from_json(text, _POLYGON)
-    multi = F.from_json(text, _MULTI)
+    # Inside an object, text after the list makes the whole value invalid instead of being ignored.
+    whole = F.when(text.rlike(r"^[-+0-9.eE,\[\]\s]*$"), F.concat(F.lit('{"v":'), text, F.lit("}")))
+    polygon = F.from_json(whole, T.StructType().add("v", _POLYGON))["v"]
+    multi = F.from_json(whole, T.StructType().add("v", _MULTI))["v"]
     is_poly = F.col("geometry_type") == "Polygon"
     is_multi = F.col("geometry_type") == "MultiPolygon"
     rings = F.when(is_poly, polygon).when(is_multi, F.flatten(multi))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from stellenspark.operators.ordering import positions, running_count
@@ -46,3 +47,18 @@ def test_running_max_before_matches_sequential(spark):
         if day is not None and (best is None or day > best):
             best = day
     assert got == want
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_large_tables_get_exact_positions_and_maxima(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        rows = spark.range(60_000).selectExpr("(id * 7919) % 60013 as row_seq", "repeat('x', 50) as other")
+        placed = positions(rows, ["row_seq"]).select("row_seq", "pos").toPandas().sort_values("row_seq")
+        assert (placed.pos.to_numpy() == range(60_000)).all()
+        counted = running_count(rows, ["row_seq"], F.col("row_seq") % 3 == 0, "n").toPandas().sort_values("row_seq")
+        assert (counted.n == (counted.row_seq % 3 == 0).cumsum()).all()
+        highest = running_max_before(rows.withColumn("v", F.hash("row_seq")), "v").toPandas().sort_values("row_seq")
+        assert (highest.high_water.iloc[1:].to_numpy() == highest.v.cummax().iloc[:-1].to_numpy()).all()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

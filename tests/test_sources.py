@@ -5,7 +5,10 @@ from __future__ import annotations
 import json
 import sqlite3
 
+import pytest
+
 from stellenspark.schema import RAW_SCHEMA
+from stellenspark.sources.postings import raw_postings
 from stellenspark.sources.regions import parse_regions, read_geojson_regions
 from stellenspark.sources.sqlite import SOURCE_COLUMNS, conform_raw, read_sqlite
 
@@ -64,3 +67,15 @@ def test_geojson_regions(spark, tmp_path):
     regions = read_geojson_regions(spark, str(path))
     got = {r.state: (r.geometry_type, r.n_polygons, r.n_points) for r in parse_regions(regions).collect()}
     assert got == {"Bayern": ("Polygon", 1, 3), "Bremen": ("MultiPolygon", 2, 6)}
+
+
+def test_text_after_a_geometry_fails_the_job(spark):
+    shapes = spark.createDataFrame(
+        [("Made up", "Polygon", "[[[1.0,2.0],[3.0,4.0]]] trailing")], "name string, geometry_type string, coordinates string"
+    )
+    with pytest.raises(Exception, match="unparsable geometry"):
+        parse_regions(shapes).collect()
+
+
+def test_raw_postings_are_read_without_a_shuffle(spark, tiny_dir):
+    assert raw_postings(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 0
