@@ -57,12 +57,15 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
         return pa.array([{"text": text, "removed": removed} for text, removed in rows], cleaned_type)
 
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "lines")
-    found = docs.where("doc_id is not null").select("doc_id", F.posexplode(windows("text")).alias("at", "code"))
+    docs.where("doc_id is not null").select("doc_id", windows("text").alias("codes")).write.parquet(f"{folder}/windows")
+    found = spark.read.parquet(f"{folder}/windows").select("doc_id", F.posexplode("codes").alias("at", "code"))
     place = F.struct("doc_id", "at")
     repeats = found.groupBy("code").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
-    later = found.join(repeats.select("code", "first"), "code").where(place != F.col("first"))
-    later.groupBy("doc_id").agg(F.collect_set("at").alias("starts")).write.parquet(folder)
-    later = spark.read.parquet(folder).withColumnRenamed("doc_id", "later_id")
+    # As a table of its own, so that the join can split the occurrences of a very common window.
+    repeats.select("code", "first").write.parquet(f"{folder}/repeats")
+    later = found.join(spark.read.parquet(f"{folder}/repeats"), "code").where(place != F.col("first"))
+    later.groupBy("doc_id").agg(F.collect_set("at").alias("starts")).write.parquet(f"{folder}/later")
+    later = spark.read.parquet(f"{folder}/later").withColumnRenamed("doc_id", "later_id")
     joined = docs.join(later, F.col("doc_id") == F.col("later_id"), "left")
     done = F.when(F.col("starts").isNotNull(), cleaned(*masked("text", "starts")))
     columns = [F.col(c) for c in docs.columns if c not in ("text", "removed_lines")]
