@@ -6,16 +6,18 @@ add up to one. A token seen after its predecessor takes its pair's probability,
 backs off to its word's, and an unknown word to the share kept for unknown words.
 
 The corpus is stored in blocks of texts. A block sends each distinct word and pair once with its
-count, and gets back only totals of those that other blocks hold too, so a very common pair costs
-one row per block and no task holds more than one block.
+count, and gets back only totals of those that other blocks hold too. Items travel as lists, one
+for each range of their codes. There are as many ranges as blocks, so a range holds about as many
+items as a block, and a very common pair adds one entry per block to it.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Observation, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from stellenspark.llm.words import Codes, plain_words
 from stellenspark.session import run_folder
@@ -23,6 +25,8 @@ from stellenspark.session import run_folder
 END = np.uint64(0)
 LARGEST_DISCOUNTED = 5
 BLOCKS = "block long, docs array<long>, learn array<boolean>, sizes array<int>, words array<long>, tokens array<int>"
+COUNTS = "pair boolean, span long, block long, codes array<long>, counts array<int>"
+TOTALS = "pair boolean, block long, codes array<long>, totals array<long>, own array<boolean>, facts array<long>"
 SCORED = (
     "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, "
     "word long, lost double, lower double, gaps array<struct<row: long, times: int>>"
@@ -58,18 +62,23 @@ def pair_codes(words: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.n
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + words[after]
 
 
+def flat(rows: pa.Table, name: str) -> np.ndarray:
+    """The values of all lists in a column."""
+    return pc.list_flatten(rows[name]).to_numpy()
+
+
 class Block:
     """Some texts as places in a list of distinct words, with their distinct pairs of words.
 
     The end of a text is a token, and also what stands before its first word.
     """
 
-    def __init__(self, row: dict):
-        self.docs, self.sizes = row["docs"], np.array(row["sizes"], np.int64)
-        self.words = np.array(row["words"], np.int64).view(np.uint64)
-        self.tokens = np.array(row["tokens"], np.int64)
+    def __init__(self, row: pa.Table):
+        self.docs, self.sizes = pc.list_flatten(row["docs"]), flat(row, "sizes").astype(np.int64)
+        self.words = flat(row, "words").view(np.uint64)
+        self.tokens = flat(row, "tokens").astype(np.int64)
         self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        learn = np.array(row["learn"], bool)[self.text]
+        learn = flat(row, "learn").astype(bool)[self.text]
         width, end = len(self.words), np.searchsorted(self.words, END)
         before = np.r_[end, self.tokens[:-1]]
         pairs, self.pair_of = np.unique(before * width + self.tokens, return_inverse=True)
@@ -110,15 +119,53 @@ def to_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield block()
 
 
-def block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(block, pair, code, n): every distinct word and pair of a block, with its count in texts to learn from."""
-    for row in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
+def block_counts(batches: Iterator[pa.RecordBatch], spans: int) -> Iterator[pa.RecordBatch]:
+    """Rows of `COUNTS`: a block's distinct words and pairs with their counts in texts to learn from.
+
+    The codes are cut into `spans` ranges of equal width, each with a row for what falls into it.
+    """
+    for row in (pa.Table.from_batches([b.slice(i, 1)]) for b in batches for i in range(b.num_rows)):
         block = Block(row)
         for pair, codes, counts in ((False, block.words, block.word_counts), (True, block.pairs, block.pair_counts)):
-            for at in range(0, len(codes), 1 << 16):
-                part = codes[at : at + (1 << 16)].view(np.int64)
-                columns = [np.full(len(part), row["block"]), np.full(len(part), pair), part, counts[at : at + (1 << 16)]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "pair", "code", "n"])
+            order = np.argsort(codes)
+            codes, counts = codes[order], counts[order].astype(np.int32)
+            span = (((codes >> np.uint64(32)) * np.uint64(spans)) >> np.uint64(32)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(span, prepend=-1))
+            ends = pa.array(np.append(starts, len(codes)).astype(np.int32))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "pair": pa.array(np.full(len(starts), pair)),
+                    "span": pa.array(span[starts]),
+                    "block": pa.array(np.full(len(starts), row["block"][0].as_py())),
+                    "codes": pa.ListArray.from_arrays(ends, pa.array(codes.view(np.int64))),
+                    "counts": pa.ListArray.from_arrays(ends, pa.array(counts)),
+                }
+            )
+
+
+def add_up(rows: pa.Table) -> pa.Table:
+    """Rows of `TOTALS` from all rows of `COUNTS` of one range.
+
+    Each block gets the totals of those of its items that other blocks hold too; the first block
+    with an item owns it. One more row has `facts`: how many items have count 0, 1, ... up to
+    `LARGEST_DISCOUNTED` + 1 and more than that, and the sum of all counts.
+    """
+    rows = rows.sort_by("block")
+    codes, counts, sizes = flat(rows, "codes"), flat(rows, "counts"), pc.list_value_length(rows["codes"]).to_numpy()
+    order = np.argsort(codes, kind="stable")
+    firsts = np.flatnonzero(np.r_[True, np.diff(codes[order]) != 0])
+    sums, holders = np.add.reduceat(counts[order], firsts, dtype=np.int64), np.diff(firsts, append=len(codes))
+    totals, shared, own = np.empty(len(codes), np.int64), np.empty(len(codes), bool), np.zeros(len(codes), bool)
+    totals[order], shared[order], own[order[firsts]] = np.repeat(sums, holders), np.repeat(holders > 1, holders), True
+    ends = pa.array(np.r_[0, np.cumsum(shared)[np.cumsum(sizes) - 1]].astype(np.int32))
+    lists = {"codes": codes, "totals": totals, "own": own}
+    back = {"pair": rows["pair"], "block": rows["block"]} | {
+        name: pa.ListArray.from_arrays(ends, pa.array(values[shared])) for name, values in lists.items()
+    }
+    most = LARGEST_DISCOUNTED + 2
+    facts = np.append(np.bincount(np.minimum(sums, most), minlength=most + 1), sums.sum())
+    facts = pa.table({"pair": rows["pair"][:1], "facts": pa.array([facts], pa.list_(pa.int64()))})
+    return pa.concat_tables([pa.table(back), facts], promote_options="default")
 
 
 def log_probabilities(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
@@ -138,31 +185,20 @@ def log_probabilities(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFra
     ).write.parquet(f"{folder}/blocks")
     blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
 
-    same = Window.partitionBy("pair", "code")
-    counts = blocks.mapInArrow(block_counts, "block long, pair boolean, code long, n long").select(
-        "*", F.sum("n").over(same).alias("total"), F.min("block").over(same).alias("owner"), F.max("block").over(same).alias("last")
-    )
-    own, seen = F.col("block") == F.col("owner"), Observation()
-    metrics = [
-        F.count_if(own & (F.col("pair") == pair) & (F.col("total") == r)).alias(f"{pair}{r}")
-        for pair in (False, True)
-        for r in range(1, LARGEST_DISCOUNTED + 2)
-    ]
-    known = own & ~F.col("pair") & (F.col("total") > 0)
-    metrics += [F.count_if(known).alias("words"), F.sum(F.when(known, F.col("total"))).alias("tokens")]
-    shared = counts.observe(seen, *metrics).where("owner != last").select(
-        "block", "pair", "code", "total", own.alias("own")
-    )
-    shared.write.parquet(f"{folder}/shared")
-    facts = seen.get
-    shared = spark.read.schema("block long, pair boolean, code long, total long, own boolean").parquet(f"{folder}/shared")
-
-    word_discounts, pair_discounts = (
-        Discounts([0] + [facts[f"{pair}{r}"] for r in range(1, LARGEST_DISCOUNTED + 2)]) for pair in (False, True)
-    )
-    n_words, n_tokens = facts["words"], facts["tokens"] or 0
+    spans = max(1, blocks.count())
+    blocks.mapInArrow(lambda batches: block_counts(batches, spans), COUNTS).groupBy("pair", "span").applyInArrow(
+        add_up, TOTALS
+    ).write.parquet(f"{folder}/totals")
+    totals = spark.read.schema(TOTALS).parquet(f"{folder}/totals")
+    shared = totals.where("block is not null").drop("facts")
+    sums = [F.sum(F.col("facts")[i]) for i in range(LARGEST_DISCOUNTED + 4)]
+    facts = {row[0]: np.array(row[1:]) for row in totals.where("facts is not null").groupBy("pair").agg(*sums).collect()}
+    word_facts, pair_facts = (facts.get(pair, np.zeros(len(sums), np.int64)) for pair in (False, True))
+
+    word_discounts, pair_discounts = Discounts(word_facts.tolist()), Discounts(pair_facts.tolist())
+    n_words, n_tokens = int(word_facts[1:-1].sum()), int(word_facts[-1])
     few = np.arange(1, LARGEST_DISCOUNTED + 1)
-    few_words = np.array([facts[f"False{r}"] for r in few])
+    few_words = word_facts[few]
     lost = (few_words * (few - word_discounts(few))).sum() + 0.5 * (n_words - few_words.sum())
     unknown = float(lost / n_tokens) if n_tokens else 1.0
 
@@ -179,8 +215,8 @@ def log_probabilities(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFra
 def totals(codes: np.ndarray, counts: np.ndarray, shared: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Counts over all blocks, and whether this block answers for the item."""
     counts, own, order = counts.copy(), np.ones(len(codes), bool), np.argsort(codes)
-    at = order[np.searchsorted(codes, shared["code"].to_numpy().view(np.uint64), sorter=order)]
-    counts[at], own[at] = shared["total"].to_numpy(), shared["own"].to_numpy()
+    at = order[np.searchsorted(codes, flat(shared, "codes").view(np.uint64), sorter=order)]
+    counts[at], own[at] = flat(shared, "totals"), flat(shared, "own")
     return counts, own
 
 
@@ -198,7 +234,7 @@ def score_block(
     A word's row has the probability that pairs after it lost, the word probabilities of what was
     seen after it, and how often each text backs off after it.
     """
-    block, pair = Block(left.to_pylist()[0]), right["pair"].to_numpy()
+    block, pair = Block(left), right["pair"].to_numpy()
     words, _ = totals(block.words, block.word_counts, right.filter(pa.array(~pair)))
     pairs, own = totals(block.pairs, block.pair_counts, right.filter(pa.array(pair)))
     alone = np.where(words > 0, word_discounts(words) / max(1, n_tokens), unknown)
@@ -211,7 +247,7 @@ def score_block(
 
     first = left["block"][0].as_py() << 22
     texts = {
-        "doc_id": pa.array(block.docs, pa.int64()),
+        "doc_id": block.docs,
         "row": first + np.arange(len(block.sizes)),
         "n_tokens": block.sizes,
         "n_known": per_text(words[block.tokens] > 0).astype(np.int64),
