@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,17 +69,15 @@ def canonical_schema(raw: DataFrame) -> T.StructType:
 
 def ingest(spark: SparkSession, raw_path: str, root: str) -> str:
     """Load raw postings into a new canonical snapshot under `root`; returns its folder."""
-    # Both outputs come from one read of the raw rows; the cache is only a shortcut, a
-    # lost block is recomputed from the source.
-    raw = read_raw_postings(spark, raw_path).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept, quarantined = conform(raw)
-        version = time.time_ns() // 1000
-        snapshot = f"{root}/snapshots/v={version}"
-        kept.write.mode("errorifexists").partitionBy("month").parquet(f"{snapshot}/postings")
-        quarantined.write.mode("errorifexists").parquet(f"{snapshot}/quarantine")
-    finally:
-        raw.unpersist()
+    raw = read_raw_postings(spark, raw_path)
+    kept, quarantined = conform(raw)
+    version = time.time_ns() // 1000
+    snapshot = f"{root}/snapshots/v={version}"
+    # Rows of a month meet in few tasks, so it gets few files; a large month is split by size.
+    gathered = kept.hint("rebalance", F.col("month"))
+    gathered.write.mode("errorifexists").partitionBy("month").parquet(f"{snapshot}/postings")
+    # The second read needs two columns only.
+    quarantined.write.mode("errorifexists").parquet(f"{snapshot}/quarantine")
     # The snapshot is complete: record it. Readers only follow recorded snapshots.
     commit = spark.createDataFrame(
         [(version, snapshot, ",".join(present_benefits(raw)))],

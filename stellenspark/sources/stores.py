@@ -1,10 +1,9 @@
 """Versioned stores for the job-title list and the published documents.
 
-Each write adds a new version folder under the store's root (`version=<n>`), written by
-Spark's file commit protocol, and readers take the highest version. A write that fails
-part-way leaves no visible version, so readers never see a half-written list, and the
-previous version stays readable until the new one is complete. Old versions are kept;
-nothing is deleted.
+Each write adds a new version, and readers take the newest complete one. A title list is a
+single file, which appears whole or not at all. A document store can have many files, so a
+version counts only once it is recorded in the store's commit log, after the write. Old
+versions are kept; nothing is deleted.
 """
 
 from __future__ import annotations
@@ -96,17 +95,18 @@ def load_title_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_documents(documents: DataFrame, root: str) -> int:
-    """Write all documents as a new version of the document store; returns the version."""
+    """Write all documents as a new version of the document store, then record it; returns the version."""
     version = _new_version()
-    documents.select(*DOCUMENT_SCHEMA.fieldNames()).withColumn("version", F.lit(version)).write.mode(
-        "append"
-    ).partitionBy("version").parquet(root)
+    documents.select(*DOCUMENT_SCHEMA.fieldNames()).write.parquet(f"{root}/versions/{version}")
+    commit = documents.sparkSession.createDataFrame([(version,)], "version long")
+    commit.coalesce(1).write.mode("append").parquet(f"{root}/commits")
     return version
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of the document store."""
-    return _latest(spark.read.parquet(root)).select(*DOCUMENT_SCHEMA.fieldNames())
+    """The newest recorded version of the document store."""
+    version = spark.read.parquet(f"{root}/commits").agg(F.max("version")).first()[0]
+    return spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{root}/versions/{version}")
 
 
 def upsert_document(documents: DataFrame, titles: DataFrame, key: str) -> DataFrame:

@@ -85,3 +85,11 @@ def test_polygon_and_multipolygon_counts(spark, tmp_path):
     shapes.write.parquet(src)
     got = {r.state: (r.n_polygons, r.n_points) for r in load_regions(spark, src, str(tmp_path / "out")).collect()}
     assert got == {"A": (1, 3), "B": (2, 10)}
+
+
+def test_one_month_of_the_stored_table_reads_only_its_partition(spark, tiny_dir, tmp_path):
+    snapshot = ing.ingest(spark, table_path(tiny_dir, "job_postings_raw"), str(tmp_path / "t"))
+    stored = ing.read_postings(spark, str(tmp_path / "t"))
+    month = stored.where("month is not null").agg(F.min("month")).first()[0]
+    files = stored.where(F.col("month") == month).select(F.input_file_name()).distinct().collect()
+    assert len(files) == 1 and f"{snapshot}/postings/month={month}/" in files[0][0]

@@ -1,53 +1,13 @@
-"""Readers for the source formats: an SQLite postings table and a GeoJSON region file."""
+"""Readers for the source formats: raw postings and a GeoJSON region file."""
 
 from __future__ import annotations
 
 import json
-import sqlite3
 
 import pytest
 
-from stellenspark.schema import RAW_SCHEMA
 from stellenspark.sources.postings import raw_postings
 from stellenspark.sources.regions import parse_regions, read_geojson_regions
-from stellenspark.sources.sqlite import SOURCE_COLUMNS, conform_raw, read_sqlite
-
-
-def _make_db(path, rows):
-    con = sqlite3.connect(path)
-    cols = ", ".join(f'"{c}"' for c in SOURCE_COLUMNS[:13]) + ', "Boni", "13. Gehalt"'
-    con.execute(f"CREATE TABLE job_analysis ({cols})")
-    marks = ", ".join("?" for _ in range(15))
-    con.executemany(f"INSERT INTO job_analysis VALUES ({marks})", rows)
-    con.commit()
-    con.close()
-
-
-def test_sqlite_rows_arrive_in_ranges_with_rowid(spark, tmp_path):
-    db = str(tmp_path / "postings.db")
-    # Made-up postings, including nulls, umlauts and a number stored as text.
-    rows = [
-        (f"id{i % 7}", "stepstone" if i % 2 else "indeed", f"{1 + i % 28}.3.2025", "Deutschland",
-         "Thüringen" if i % 3 else None, "befristet", "Vollzeit", i % 2, "Senior", "Öko KG",
-         "0-10", "IT", "Straßenbauer", "1" if i % 5 else 0, None)
-        for i in range(103)
-    ]
-    _make_db(db, rows)
-    raw = read_sqlite(spark, db, "job_analysis", ranges=4)
-    assert raw.rdd.getNumPartitions() == 4
-    got = conform_raw(raw).orderBy("row_seq").collect()
-    assert [r.row_seq for r in got] == list(range(1, 104))
-    assert got[0].state is None and got[1].state == "Thüringen"
-    assert got[1].bonus == 1 and got[5].bonus == 0 and got[0].thirteenth_salary is None
-    assert got[3].experience_required == 1 and got[3].posting_id == "id3"
-    assert set(conform_raw(raw).columns) <= set(RAW_SCHEMA.fieldNames())
-    assert "meals" not in conform_raw(raw).columns
-
-
-def test_empty_sqlite_table(spark, tmp_path):
-    db = str(tmp_path / "empty.db")
-    _make_db(db, [])
-    assert read_sqlite(spark, db, "job_analysis").count() == 0
 
 
 def test_geojson_regions(spark, tmp_path):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stellenspark.plans import benefits, ingest as batch_ingest, overview, watchlist
 from stellenspark.sources.postings import benefit_catalog, read_table, table_path
-from stellenspark.streaming import aggregates, ingest, titles
+from stellenspark.streaming import aggregates, ingest, tables, titles
 from stellenspark.streaming.aggregates import Source
 
 
@@ -90,3 +90,12 @@ def test_streaming_titles_equal_batch(spark, odd_dir, tmp_path):
         _deliver(phase, src)
         got = titles.run_titles_add(spark, Source(src, max_files_per_trigger=1), watch, root)
     assert _rows(got) == _rows(watchlist.titles_add(spark, odd_dir))
+
+
+def test_replayed_batch_replaces_its_own_result_only_when_complete(spark, tmp_path):
+    root = str(tmp_path / "table")
+    for batch, n in ((0, 5), (1, 7), (1, 8)):
+        tables.write_version(spark.range(n), root, batch)
+    assert tables.read_latest(spark, root).count() == 8
+    assert tables.read_latest(spark, root, before=1).count() == 5
+    assert tables.read_latest(spark, root, before=0) is None

@@ -12,7 +12,7 @@ from compare import duck
 from conftest import data_root
 from stellenspark.operators import watchlist as wl
 from stellenspark.plans import watchlist as jobs
-from stellenspark.sources.stores import load_titles, save_titles
+from stellenspark.sources.stores import load_titles, read_documents, save_titles, write_documents
 
 
 def _list(spark, titles):
@@ -140,3 +140,11 @@ def test_stored_table_missing_or_unreadable_loads_empty(spark, tmp_path):
     # Made-up corrupted file content for the test.
     (bad / "part-0.parquet").write_bytes(b"this is not parquet")
     assert load_title_table(spark, str(bad)).count() == 0
+
+
+def test_unfinished_document_version_is_not_read(spark, tiny_dir, tmp_path):
+    docs, root = jobs.read_table(spark, tiny_dir, "watchlist_documents"), str(tmp_path / "documents")
+    version = write_documents(docs, root)
+    # What a write leaves behind that stopped before its version was recorded.
+    docs.limit(1).write.parquet(f"{root}/versions/{version + 1}")
+    assert read_documents(spark, root).count() == docs.count() > 1
