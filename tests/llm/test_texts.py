@@ -87,6 +87,18 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     }
 
 
+def test_long_passages_go_from_running_text(spark):
+    """Passages of 60 words without a sentence end, in other surroundings, lose most of their words."""
+    passages = [" ".join(f"p{i}x{n}" for n in RANDOM.integers(0, 10_000, 60)) for i in range(40)]
+    rows = [(i, p) for i, p in enumerate(passages)] + [(100 + i, f"{sentence(9)} {p} {sentence(9)}") for i, p in enumerate(passages)]
+    rows += [(200, passages[0]), (201, f"{'ha ' * 80}end"), (202, f"{'ha ' * 80}end"), (203, "Short.\u00a0One\u3000line"), (203, "of two rows")]
+    found = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    left = {r.doc_id: r.text for r in found}
+    assert all(left[i] == p for i, p in enumerate(passages))
+    assert np.mean([len(left[100 + i].split()) < 60 for i in range(40)]) > 0.9
+    assert left[200] == left[202] == "" and sorted(r.text for r in found if r.doc_id == 203) == sorted(t for i, t in rows if i == 203)
+
+
 def test_reordered_passages_are_found(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards boil some tea"
     half = item.split()[:8], item.split()[8:]
