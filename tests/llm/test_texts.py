@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import drop_leaked_benchmarks, drop_near_duplicates
 from stellenspark.llm.backoff import log_probabilities
 from stellenspark.llm.decontamination import find_leaks
 from stellenspark.llm.lines import remove_repeated_lines
@@ -78,6 +79,20 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert found == {i: (f"{c:016x}", g) for i, (c, g) in enumerate(zip(codes, group))}
 
 
+def test_near_copies_go_without_ids_and_under_repeated_ones(spark):
+    a, b, c, d = (sentence(40) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (3, c), (9, a)]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, b), (3, c), (7, d), (9, a)], key=str)
+
+
+def test_leaked_benchmarks_go_without_ids(spark):
+    item, folder = sentence(20), run_folder(spark, "benchmark-test")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, f"x {item}"), (None, "clean"), (4, item), (4, "clean too"), (5, None)], "doc_id long, text string")
+    assert {r.text for r in drop_leaked_benchmarks(spark, docs, folder).collect()} == {"clean", "clean too", None}
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark):
     passage = "One line here.\nAnother line there.\nA third line."
     rows = [(3, f"Mine.\n{passage}\nEnd."), (1, f"First.\n{passage}"), (2, None), (4, ""), (5, "One line here.\nOnly this."), (None, passage)]
