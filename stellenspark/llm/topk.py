@@ -58,11 +58,13 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Da
     Both tables have `vec_id` and `components`, an array of integers of one length. Returns
     query_id, rank (from 1), vec_id and score; equal scores go to the smaller vec_id, and a query
     with fewer than k other vectors gets them all. Rows whose components are null or hold a null
-    take no part. Other columns are ignored. Queries and vectors meet in blocks of fixed size, so
+    take no part. Rows that repeat an id and its components count once. Rows that give an id other
+    components are queries or vectors of their own: each such query has its own ranks, and none
+    finds a vector of its own id. Other columns are ignored. Queries and vectors meet in blocks of fixed size, so
     no task holds more than one block of each.
     """
     queries, vectors = (
-        t.select("vec_id", "components").where(
+        t.select("vec_id", "components", F.xxhash64("components").alias("code")).where(
             F.col("vec_id").isNotNull() & F.expr("forall(components, x -> x is not null)")
         )
         for t in (queries, vectors)
@@ -80,23 +82,27 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int = 5) -> Da
 
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         found = []
+        # All rows of an id are in the same block.
+        asked, held = (rows.drop_duplicates(["vec_id", "code"]) for rows in (asked, held))
         if len(asked) and len(held):
             held = held.sort_values("vec_id")
             ids, lists = held.vec_id.to_numpy(), SortedLists(np.stack(held.components.to_list()).astype(np.float64))
             for at in range(0, len(asked), 256):
                 part = asked.iloc[at : at + 256]
-                best = lists.best(np.stack(part.components.to_list()).astype(np.float64), k + 1)
-                for query_id, (rows, scores) in zip(part.vec_id, best):
+                own = np.searchsorted(ids, part.vec_id, "right") - np.searchsorted(ids, part.vec_id)
+                best = lists.best(np.stack(part.components.to_list()).astype(np.float64), k + int(own.max()))
+                for query_id, code, (rows, scores) in zip(part.vec_id, part.code, best):
                     rows, scores = rows[ids[rows] != query_id], scores[ids[rows] != query_id]
                     top = np.lexsort((ids[rows], -scores))[:k]
-                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows[top]], "score": scores[top]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                    columns = {"query_id": query_id, "code": code, "vec_id": ids[rows[top]], "score": scores[top]}
+                    found.append(pd.DataFrame(columns))
+        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "code": [], "vec_id": [], "score": []})
 
     found = (
         left.groupBy("q", "v")
         .cogroup(right.groupBy("q", "v"))
-        .applyInPandas(search, "query_id long, vec_id long, score long")
+        .applyInPandas(search, "query_id long, code long, vec_id long, score long")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "code").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -37,6 +37,18 @@ def test_top_inner_products_match_brute_force(spark):
     assert top_inner_products(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_repeated_ids_take_no_place_of_other_vectors(spark):
+    vectors = [(i, [i % 97, 1]) for i in range(1, 400)]
+    copies = [(0, [1000 + n, 1]) for n in range(30)]
+    rows = spark.createDataFrame([*vectors, *vectors[:200], *copies], "vec_id long, components array<long>")
+    queries = spark.createDataFrame([copies[0], copies[0], copies[1]], rows.schema)
+    expected = []
+    for _, q in copies[:2]:
+        best = sorted((-(q[0] * v[0] + q[1] * v[1]), i) for i, v in vectors)[:5]
+        expected += [(0, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(tuple(map(int, r)) for r in top_inner_products(queries, rows).collect()) == sorted(expected)
+
+
 def test_tokens_match_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = [None, "", "  ", "Hello WORLD's naïve 東京 ΣΑΣ 123!!", "<|endoftext|>x", "antidisestablishment " * 50, "x" * 3000, "é \U0001f600"]
