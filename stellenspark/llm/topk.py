@@ -1,10 +1,10 @@
-"""Exact top-k inner products by threshold aggregation over sorted lists, without random access.
+"""Exact top-k inner products, with bounds from sorted lists.
 
-Every dimension of a block of vectors is a list sorted by value. A query reads all lists in
-order from its own best end. What a vector's read entries add up to, with the last values read in
-place of its unread ones, bounds its score from above; the scores of the k leaders bound the k-th
-best score from below. Reading goes on until few vectors can still reach that lower bound, and
-the scores of those are resolved.
+Every dimension of a block of vectors is a list sorted by value. The first entries of all lists,
+with the last of these values in place of all later ones, bound each vector's score from above;
+the full scores of the k leaders bound the k-th best score from below. Only vectors that can still
+reach that lower bound are scored. The bounds of a whole block are matrix products, which cost far
+less than reading the lists entry by entry; where they rule out too little, all vectors are scored.
 """
 
 import numpy as np
@@ -24,7 +24,7 @@ class SortedLists:
     def best(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per query, the rows that can be among the k highest scores, ties included, and their scores.
 
-        All queries read in step, and leave when few rows can still reach their lower bound.
+        The bounds use more of the lists each time, until few rows can still reach a query's lower bound.
         """
         n, found = len(self.vectors), [None] * len(queries)
         reading = np.arange(len(queries))
