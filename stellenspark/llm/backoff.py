@@ -1,14 +1,15 @@
-"""Log-probabilities of texts under a Katz backoff model of word pairs.
+"""Log-probabilities of texts under a Katz backoff model of words in a row.
 
 Counts are discounted after Good and Turing. What a context loses that way goes to the words never
 seen after it, in proportion to their own probabilities, so the probabilities after every context
-add up to one. A token seen after its predecessor takes its pair's probability, any other one
-backs off to its word's, and an unknown word to the share kept for unknown words.
+add up to one. A token seen after the words before it takes the probability of that sequence, any
+other one backs off to a context shorter by a word, down to the word's own probability, and an
+unknown word to the share kept for unknown words.
 
-The corpus is stored in blocks of texts. A block sends each distinct word and pair once with its
+The corpus is stored in blocks of texts. A block sends each distinct sequence once with its
 count, and gets back only totals of those that other blocks hold too. Items travel as lists, one
 for each range of their codes. There are as many ranges as blocks, so a range holds about as many
-items as a block, and a very common pair adds one entry per block to it.
+items as a block, and a very common sequence adds one entry per block to it.
 """
 
 from collections.abc import Iterator
@@ -25,11 +26,11 @@ from stellenspark.session import run_folder
 END = np.uint64(0)
 LARGEST_DISCOUNTED = 5
 BLOCKS = "block long, docs array<long>, learn array<boolean>, sizes array<int>, words array<long>, tokens array<int>"
-COUNTS = "pair boolean, span long, block long, codes array<long>, counts array<int>"
-TOTALS = "pair boolean, block long, codes array<long>, totals array<long>, own array<boolean>, facts array<long>"
+COUNTS = "length int, span long, block long, start int, codes array<long>, counts array<int>"
+TOTALS = "length int, block long, places array<int>, totals array<long>, own array<boolean>, facts array<long>"
 SCORED = (
     "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, "
-    "word long, lost double, lower double, gaps array<struct<row: long, times: int>>"
+    "context long, lost double, lower double, gaps array<struct<row: long, times: int>>"
 )
 
 
@@ -56,10 +57,10 @@ class Discounts:
         return np.where(counts > LARGEST_DISCOUNTED, counts - 0.5, small)
 
 
-def pair_codes(words: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """64-bit codes of the pairs of words at two lists of places in `words`."""
-    mixed = (words[before] ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + words[after]
+def longer_codes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """64-bit codes of sequences, from those of all but the last word and of the last word."""
+    mixed = (contexts ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + words
 
 
 def flat(rows: pa.Table, name: str) -> np.ndarray:
@@ -67,25 +68,41 @@ def flat(rows: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(rows[name]).to_numpy()
 
 
+class Sequences:
+    """The distinct sequences of one length in a block.
+
+    `of` has the sequence that ends at each token, -1 where the text has too few words before it.
+    `context` and `shorter` are the sequences without their last and without their first word.
+    """
+
+    def __init__(self, codes: np.ndarray, of: np.ndarray, learn: np.ndarray, context=None, shorter=None):
+        self.codes, self.of, self.context, self.shorter = codes, of, context, shorter
+        self.counts = np.bincount(of[learn & (of >= 0)], minlength=len(codes))
+
+
 class Block:
-    """Some texts as places in a list of distinct words, with their distinct pairs of words.
+    """Some texts as places in a list of distinct words, with their distinct sequences up to `order` words.
 
     The end of a text is a token, and also what stands before its first word.
     """
 
-    def __init__(self, row: pa.Table):
+    def __init__(self, row: pa.Table, order: int):
         self.docs, self.sizes = pc.list_flatten(row["docs"]), flat(row, "sizes").astype(np.int64)
-        self.words = flat(row, "words").view(np.uint64)
-        self.tokens = flat(row, "tokens").astype(np.int64)
+        words, tokens = flat(row, "words").view(np.uint64), flat(row, "tokens").astype(np.int64)
         self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
         learn = flat(row, "learn").astype(bool)[self.text]
-        width, end = len(self.words), np.searchsorted(self.words, END)
-        before = np.r_[end, self.tokens[:-1]]
-        pairs, self.pair_of = np.unique(before * width + self.tokens, return_inverse=True)
-        self.before, self.after = pairs // width, pairs % width
-        self.pairs = pair_codes(self.words, self.before, self.after)
-        self.word_counts = np.bincount(self.tokens[learn], minlength=width)
-        self.pair_counts = np.bincount(self.pair_of[learn], minlength=len(pairs))
+        self.sequences = [Sequences(words, tokens, learn)]
+        before = np.r_[np.searchsorted(words, END), tokens[:-1]]
+        for _ in range(1, order):
+            last = self.sequences[-1]
+            at = np.flatnonzero(before >= 0)
+            pairs, first, found = np.unique(before[at] * len(words) + tokens[at], return_index=True, return_inverse=True)
+            of, context = np.full(len(tokens), -1), pairs // len(words)
+            of[at] = found
+            codes = longer_codes(last.codes[context], words[pairs % len(words)])
+            self.sequences.append(Sequences(codes, of, learn, context, last.of[at[first]]))
+            before = np.r_[-1, of[:-1]]
+            before[np.r_[0, np.cumsum(self.sizes)[:-1]]] = -1
 
 
 def to_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -119,24 +136,24 @@ def to_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield block()
 
 
-def block_counts(batches: Iterator[pa.RecordBatch], spans: int) -> Iterator[pa.RecordBatch]:
-    """Rows of `COUNTS`: a block's distinct words and pairs with their counts in texts to learn from.
+def block_counts(batches: Iterator[pa.RecordBatch], spans: int, order: int) -> Iterator[pa.RecordBatch]:
+    """Rows of `COUNTS`: a block's distinct sequences with their counts in texts to learn from.
 
     The codes are cut into `spans` ranges of equal width, each with a row for what falls into it.
     """
     for row in (pa.Table.from_batches([b.slice(i, 1)]) for b in batches for i in range(b.num_rows)):
-        block = Block(row)
-        for pair, codes, counts in ((False, block.words, block.word_counts), (True, block.pairs, block.pair_counts)):
-            order = np.argsort(codes)
-            codes, counts = codes[order], counts[order].astype(np.int32)
+        for length, found in enumerate(Block(row, order).sequences, 1):
+            places = np.argsort(found.codes)
+            codes, counts = found.codes[places], found.counts[places].astype(np.int32)
             span = (((codes >> np.uint64(32)) * np.uint64(spans)) >> np.uint64(32)).astype(np.int64)
             starts = np.flatnonzero(np.diff(span, prepend=-1))
             ends = pa.array(np.append(starts, len(codes)).astype(np.int32))
             yield pa.RecordBatch.from_pydict(
                 {
-                    "pair": pa.array(np.full(len(starts), pair)),
+                    "length": pa.array(np.full(len(starts), length, np.int32)),
                     "span": pa.array(span[starts]),
                     "block": pa.array(np.full(len(starts), row["block"][0].as_py())),
+                    "start": pa.array(starts.astype(np.int32)),
                     "codes": pa.ListArray.from_arrays(ends, pa.array(codes.view(np.int64))),
                     "counts": pa.ListArray.from_arrays(ends, pa.array(counts)),
                 }
@@ -146,8 +163,8 @@ def block_counts(batches: Iterator[pa.RecordBatch], spans: int) -> Iterator[pa.R
 def add_up(rows: pa.Table) -> pa.Table:
     """Rows of `TOTALS` from all rows of `COUNTS` of one range.
 
-    Each block gets the totals of those of its items that other blocks hold too; the first block
-    with an item owns it. One more row has `facts`: how many items have count 0, 1, ... up to
+    Each block gets the totals of those of its items that other blocks hold too, with their places
+    among its sorted codes; the first block with an item owns it. One more row has `facts`: how many items have count 0, 1, ... up to
     `LARGEST_DISCOUNTED` + 1 and more than that, and the sum of all counts.
     """
     rows = rows.sort_by("block")
@@ -158,22 +175,25 @@ def add_up(rows: pa.Table) -> pa.Table:
     totals, shared, own = np.empty(len(codes), np.int64), np.empty(len(codes), bool), np.zeros(len(codes), bool)
     totals[order], shared[order], own[order[firsts]] = np.repeat(sums, holders), np.repeat(holders > 1, holders), True
     ends = pa.array(np.r_[0, np.cumsum(shared)[np.cumsum(sizes) - 1]].astype(np.int32))
-    lists = {"codes": codes, "totals": totals, "own": own}
-    back = {"pair": rows["pair"], "block": rows["block"]} | {
+    begins = rows["start"].to_numpy() - np.cumsum(sizes) + sizes
+    places = (np.arange(len(codes)) + np.repeat(begins, sizes)).astype(np.int32)
+    lists = {"places": places, "totals": totals, "own": own}
+    back = {"length": rows["length"], "block": rows["block"]} | {
         name: pa.ListArray.from_arrays(ends, pa.array(values[shared])) for name, values in lists.items()
     }
     most = LARGEST_DISCOUNTED + 2
     facts = np.append(np.bincount(np.minimum(sums, most), minlength=most + 1), sums.sum())
-    facts = pa.table({"pair": rows["pair"][:1], "facts": pa.array([facts], pa.list_(pa.int64()))})
+    facts = pa.table({"length": rows["length"][:1], "facts": pa.array([facts], pa.list_(pa.int64()))})
     return pa.concat_tables([pa.table(back), facts], promote_options="default")
 
 
-def log_probabilities(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFrame:
+def log_probabilities(docs: DataFrame, block_tokens: int = 2_000_000, order: int = 2) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs`.
 
     `docs` has doc_id, text and learn, which says whether the model learns from the text (null:
     no); other columns are ignored. Words lie between ASCII white space, with A-Z in lower case,
-    and each text ends with an end token. `score` is the log10 probability of a text,
+    and each text ends with an end token. `score` is the log10 probability of a text under
+    sequences of up to `order` words, at least 2,
     `base_score` that under single words with half a count added to each and to one unknown
     word; `n_known` counts the tokens learned. Null and empty texts are an end token. Rows
     without an id and repeated rows are scored like any other. If there is nothing to learn
@@ -186,24 +206,23 @@ def log_probabilities(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFra
     blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
 
     spans = max(1, blocks.count())
-    blocks.mapInArrow(lambda batches: block_counts(batches, spans), COUNTS).groupBy("pair", "span").applyInArrow(
+    blocks.mapInArrow(lambda batches: block_counts(batches, spans, order), COUNTS).groupBy("length", "span").applyInArrow(
         add_up, TOTALS
     ).write.parquet(f"{folder}/totals")
     totals = spark.read.schema(TOTALS).parquet(f"{folder}/totals")
     shared = totals.where("block is not null").drop("facts")
     sums = [F.sum(F.col("facts")[i]) for i in range(LARGEST_DISCOUNTED + 4)]
-    facts = {row[0]: np.array(row[1:]) for row in totals.where("facts is not null").groupBy("pair").agg(*sums).collect()}
-    word_facts, pair_facts = (facts.get(pair, np.zeros(len(sums), np.int64)) for pair in (False, True))
-
-    word_discounts, pair_discounts = Discounts(word_facts.tolist()), Discounts(pair_facts.tolist())
+    facts = {row[0]: np.array(row[1:]) for row in totals.where("facts is not null").groupBy("length").agg(*sums).collect()}
+    facts = [facts.get(length, np.zeros(len(sums), np.int64)) for length in range(1, order + 1)]
+    discounts, word_facts = [Discounts(f.tolist()) for f in facts], facts[0]
     n_words, n_tokens = int(word_facts[1:-1].sum()), int(word_facts[-1])
     few = np.arange(1, LARGEST_DISCOUNTED + 1)
     few_words = word_facts[few]
-    lost = (few_words * (few - word_discounts(few))).sum() + 0.5 * (n_words - few_words.sum())
+    lost = (few_words * (few - discounts[0](few))).sum() + 0.5 * (n_words - few_words.sum())
     unknown = float(lost / n_tokens) if n_tokens else 1.0
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        return score_block(left, right, word_discounts, pair_discounts, n_words, n_tokens, unknown)
+        return score_block(left, right, discounts, n_words, n_tokens, unknown)
 
     blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, SCORED).write.parquet(f"{folder}/scored")
     scored = spark.read.schema(SCORED).parquet(f"{folder}/scored")
@@ -212,68 +231,74 @@ def log_probabilities(docs: DataFrame, block_tokens: int = 2_000_000) -> DataFra
     )
 
 
-def totals(codes: np.ndarray, counts: np.ndarray, shared: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Counts over all blocks, and whether this block answers for the item."""
-    counts, own, order = counts.copy(), np.ones(len(codes), bool), np.argsort(codes)
-    at = order[np.searchsorted(codes, flat(shared, "codes").view(np.uint64), sorter=order)]
+def totals(found: Sequences, shared: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts over all blocks, whether this block answers for the item, and whether others hold it."""
+    counts, own, order = found.counts.copy(), np.ones(len(found.codes), bool), np.argsort(found.codes)
+    at = order[flat(shared, "places")]
     counts[at], own[at] = flat(shared, "totals"), flat(shared, "own")
-    return counts, own
+    elsewhere = np.zeros(len(own), bool)
+    elsewhere[at] = True
+    return counts, own, elsewhere
 
 
 def score_block(
-    left: pa.Table,
-    right: pa.Table,
-    word_discounts: Discounts,
-    pair_discounts: Discounts,
-    n_words: int,
-    n_tokens: int,
-    unknown: float,
+    left: pa.Table, right: pa.Table, discounts: list[Discounts], n_words: int, n_tokens: int, unknown: float
 ) -> pa.Table:
-    """Rows of `SCORED`: texts with all but their backoff weights, and words with what these need.
+    """Rows of `SCORED`: texts with all but some backoff weights, and contexts with what these need.
 
-    A word's row has the probability that pairs after it lost, the word probabilities of what was
-    seen after it, and how often each text backs off after it.
+    A context's row has the probability that sequences after it lost, the probabilities in the
+    shorter context of what was seen after it, and how often each text backs off after it. The
+    weight of a context that no other block holds is added here.
     """
-    block, pair = Block(left), right["pair"].to_numpy()
-    words, _ = totals(block.words, block.word_counts, right.filter(pa.array(~pair)))
-    pairs, own = totals(block.pairs, block.pair_counts, right.filter(pa.array(pair)))
-    alone = np.where(words > 0, word_discounts(words) / max(1, n_tokens), unknown)
-    context, kept = np.maximum(words[block.before], 1), pair_discounts(pairs)
-    logs = np.log10(np.where(pairs > 0, kept / context, alone[block.after]))
-    base = np.log10((words + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
+    block, length = Block(left, len(discounts)), right["length"].to_numpy()
+    words, n_texts = block.sequences[0], len(block.sizes)
+    known, _, elsewhere = totals(words, right.filter(pa.array(length == 1)))
+    base = np.log10((known + 0.5) / (n_tokens + 0.5 * (n_words + 1)))
+    chance = np.where(known > 0, discounts[0](known) / max(1, n_tokens), unknown)
+    logs = np.log10(chance)[words.of]
 
     def per_text(values: np.ndarray) -> np.ndarray:
-        return np.bincount(block.text, values, len(block.sizes))
+        return np.bincount(block.text, values, n_texts)
 
     first = left["block"][0].as_py() << 22
     texts = {
         "doc_id": block.docs,
-        "row": first + np.arange(len(block.sizes)),
+        "row": first + np.arange(n_texts),
         "n_tokens": block.sizes,
-        "n_known": per_text(words[block.tokens] > 0).astype(np.int64),
-        "base_score": per_text(base[block.tokens]),
-        "score": per_text(logs[block.pair_of]),
+        "n_known": per_text(known[words.of] > 0).astype(np.int64),
+        "base_score": per_text(base[words.of]),
     }
-    mine = own & (pairs > 0)
-    lost = np.bincount(block.before[mine], ((pairs - kept) / context)[mine], len(words)).astype(float)
-    lower = np.bincount(block.before[mine], alone[block.after[mine]], len(words)).astype(float)
-    missed = np.flatnonzero(pairs[block.pair_of] == 0)
-    gaps, times = np.unique(block.before[block.pair_of[missed]] * len(block.sizes) + block.text[missed], return_counts=True)
-    ends = np.searchsorted(gaps, np.arange(len(words) + 1) * len(block.sizes)).astype(np.int32)
-    rows = pa.StructArray.from_arrays(
-        [pa.array(first + gaps % len(block.sizes)), pa.array(times.astype(np.int32))], ["row", "times"]
-    )
-    contexts = {"word": block.words.view(np.int64), "lost": lost, "lower": lower, "gaps": pa.ListArray.from_arrays(ends, rows)}
-    useful = pa.array((lost > 0) | (np.diff(ends) > 0))
-    return pa.concat_tables([pa.table(texts), pa.table(contexts).filter(useful)], promote_options="default")
+    contexts, added = [], np.zeros(n_texts)
+    for n, (shorter, found) in enumerate(zip(block.sequences, block.sequences[1:]), 2):
+        counts, own, held = totals(found, right.filter(pa.array(length == n)))
+        seen, context, kept = counts > 0, np.maximum(known[found.context], 1), discounts[n - 1](counts)
+        mine, size = own & seen, len(shorter.codes)
+        lost = np.bincount(found.context[mine], ((counts - kept) / context)[mine], size).astype(float)
+        lower = np.bincount(found.context[mine], chance[found.shorter[mine]], size).astype(float)
+        chance = np.where(seen, kept / context, chance[found.shorter])
+        ends_here = np.flatnonzero(found.of >= 0)
+        logs[ends_here] = np.log10(chance)[found.of[ends_here]]
+        missed = ends_here[~seen[found.of[ends_here]]]
+        gaps, times = np.unique(found.context[found.of[missed]] * n_texts + block.text[missed], return_counts=True)
+        after, text = gaps // n_texts, gaps % n_texts
+        weights = np.where(lost > 0, np.log10(np.maximum(lost, 1e-300) / np.maximum(1 - lower, 1e-12)), 0)
+        here = ~elsewhere[after]
+        added += np.bincount(text[here], (weights[after] * times)[here], n_texts)
+        after, text, times = after[~here], text[~here], times[~here]
+        ends = np.searchsorted(after, np.arange(size + 1)).astype(np.int32)
+        rows = pa.StructArray.from_arrays([pa.array(first + text), pa.array(times.astype(np.int32))], ["row", "times"])
+        columns = {"context": shorter.codes.view(np.int64), "lost": lost, "lower": lower, "gaps": pa.ListArray.from_arrays(ends, rows)}
+        contexts.append(pa.table(columns).filter(pa.array(elsewhere & ((lost > 0) | (np.diff(ends) > 0)))))
+        known, elsewhere = counts, held
+    return pa.concat_tables([pa.table(texts | {"score": per_text(logs) + added}), *contexts], promote_options="default")
 
 
 def add_backoff(scored: DataFrame) -> DataFrame:
     """The texts among rows of `SCORED`, with the backoff weights of their contexts in `score`."""
-    contexts = scored.where("word is not null")
+    contexts = scored.where("context is not null")
     left_over = F.greatest(1 - F.sum("lower"), F.lit(1e-12))
-    weights = contexts.groupBy("word").agg((F.sum("lost") / left_over).alias("weight")).where("weight > 0")
-    gaps = contexts.where(F.size("gaps") > 0).select("word", "gaps").join(weights, "word")
+    weights = contexts.groupBy("context").agg((F.sum("lost") / left_over).alias("weight")).where("weight > 0")
+    gaps = contexts.where(F.size("gaps") > 0).select("context", "gaps").join(weights, "context")
     added = gaps.select(F.log10("weight").alias("log"), F.inline("gaps")).groupBy("row").agg(F.sum(F.col("log") * F.col("times")).alias("added"))
-    texts = scored.where("word is null").join(added, "row", "left")
+    texts = scored.where("context is null").join(added, "row", "left")
     return texts.withColumn("score", F.col("score") + F.coalesce("added", F.lit(0.0)))

@@ -126,7 +126,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
-    """Log-probability of every document under a model that leaves a fifth of them out."""
+    """Log-probability of every document under a model of word triples that leaves a fifth of them out."""
     docs = table(spark, folder, "documents").select("doc_id", "text", (fold() != 1).alias("learn"))
-    scores = log_probabilities(docs)
+    scores = log_probabilities(docs, order=3)
     return scores.withColumn("held_out", F.coalesce(fold() == 1, F.lit(False)))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from corpus_pipeline import drop_leaked_benchmarks, drop_near_duplicates
-from stellenspark.llm.backoff import log_probabilities
+from stellenspark.llm.backoff import Discounts, log_probabilities
 from stellenspark.llm.decontamination import find_leaks
 from stellenspark.llm.lines import remove_repeated_lines
 from stellenspark.llm.quality import score_quality
@@ -70,6 +70,40 @@ def test_probabilities_after_every_word_add_up_to_one(spark):
     assert max(abs(np.linalg.eigvals(np.array(after)))) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("block_tokens", [4, 2_000_000])
+def test_triples_back_off_to_pairs_and_words(spark, block_tokens):
+    """Against plain recursion over all counts."""
+    learned, asked = ["a b a c a b", "b a a", "c c b a", "a b", "", "a b a"], ["", "a b a", "a b c", "b c c a", "x a b x", "c"]
+    counts = Counter()
+    for text in learned:
+        row = ["", *text.split(), ""]
+        counts.update(tuple(row[i - n : i + 1]) for n in range(3) for i in range(1, len(row)) if i >= n)
+    total = sum(c for g, c in counts.items() if len(g) == 1)
+    kept = {n: Discounts([0, *(sum(c == k and len(g) == n for g, c in counts.items()) for k in range(1, 7))]) for n in (1, 2, 3)}
+
+    def left(g: tuple) -> float:
+        return float(kept[len(g)](np.array([counts[g]]))[0])
+
+    def chance(context: tuple, word: str) -> float:
+        if not context:
+            lost = sum(c - left(g) for g, c in counts.items() if len(g) == 1)
+            return (left((word,)) if (word,) in counts else lost) / total
+        after = [g for g in counts if len(g) == len(context) + 1 and g[:-1] == context]
+        n = sum(counts[g] for g in after)
+        if (*context, word) in after:
+            return left((*context, word)) / n
+        if not after:
+            return chance(context[1:], word)
+        lost = sum(counts[g] - left(g) for g in after) / n
+        return lost / (1 - sum(chance(context[1:], g[-1]) for g in after)) * chance(context[1:], word)
+
+    rows = [(-1 - i, t, True) for i, t in enumerate(learned)] + [(i, t, False) for i, t in enumerate(asked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    for r in log_probabilities(docs, block_tokens, order=3).where("doc_id >= 0").collect():
+        row = ["", *asked[r.doc_id].split(), ""]
+        assert r.score == pytest.approx(sum(math.log10(chance(tuple(row[max(0, i - 2) : i]), row[i])) for i in range(1, len(row))))
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     codes = [fingerprint(t, 3) & (1 << 64) - 1 for t in texts]
     group = list(range(len(codes)))
