@@ -4,6 +4,7 @@ Every job takes (spark, folder) and returns a DataFrame with one row per documen
 Where a job writes tables of its own, they go to a new folder under spark.checkpoint.dir.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -11,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from stellenspark.llm.backoff import log_probabilities
 from stellenspark.llm.bpe import digest_texts
 from stellenspark.llm.decontamination import find_leaks
+from stellenspark.llm.lexical import search
 from stellenspark.llm.lines import remove_repeated_lines
+from stellenspark.llm.mixing import Mix
 from stellenspark.llm.quality import score_quality
 from stellenspark.llm.secrets import RULES, scan_versions
 from stellenspark.llm.simhash import near_duplicates
 from stellenspark.llm.topk import top_inner_products
 from stellenspark.llm.toxicity import score_toxicity
+from stellenspark.llm.vectorcodes import compress
 from stellenspark.llm.warc import read_archives, write_archives
 from stellenspark.session import run_folder
 
@@ -57,13 +61,17 @@ def classified(scored: DataFrame, score: str, threshold: float) -> DataFrame:
     return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """The five highest inner products of every fiftieth embedding with all others, in steps of 1/256."""
+def stepped_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings with `components`, their values in steps of 1/256; without null or infinite ones."""
     vectors = table(spark, folder, "embeddings")
     vector = next(f.name for f in vectors.schema if f.dataType.typeName() == "array")
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    steps = F.transform(vector, lambda x: F.floor(x.cast("double") * 256))
-    vectors = vectors.where(finite).select("vec_id", steps.alias("components"))
+    return vectors.where(finite).withColumn("components", F.transform(vector, lambda x: F.floor(x.cast("double") * 256)))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others, in steps of 1/256."""
+    vectors = stepped_embeddings(spark, folder).select("vec_id", "components")
     found = top_inner_products(vectors.where("vec_id % 50 = 0"), vectors)
     return found.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", F.col("score").cast("long").alias("score"))
 
@@ -130,3 +138,33 @@ def document_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text", (fold() != 1).alias("learn"))
     scores = log_probabilities(docs, order=3)
     return scores.withColumn("held_out", F.coalesce(fold() == 1, F.lit(False)))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes that weighs the sources 5, 2 and 1 in turn."""
+    mix = Mix(table(spark, folder, "documents"), weights=(5, 2, 1), most=3)
+    return mix.taken_words().select("doc_id", "size", "source_size", "target", "taken")
+
+
+def documents_for_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents whose terms match each benchmark item best."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=20)
+
+
+def compressed_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 codebook entries, with its squared error and that of all with its label."""
+    vectors = stepped_embeddings(spark, folder).select("vec_id", "label", "components")
+    compressed, books = compress(vectors, positions=16, entries=64, rounds=2)
+    written = run_folder(spark, "embedding-codes")
+    compressed.drop("components").write.parquet(written)
+    compressed = spark.read.parquet(written)
+    labels = compressed.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    listed = ",".join(map(str, books.reshape(-1).tolist()))
+    return compressed.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
