@@ -8,8 +8,8 @@ unknown word to the share kept for unknown words.
 
 The corpus is stored in blocks of texts. A block sends each distinct sequence once with its
 count, and gets back only totals of those that other blocks hold too. Items travel as lists, one
-for each range of their codes. There are as many ranges as blocks, so a range holds about as many
-items as a block, and a very common sequence adds one entry per block to it.
+for each range of their codes. A range holds about as many items as a few blocks, and a very common
+sequence adds one entry per block to it.
 """
 
 from collections.abc import Iterator
@@ -187,7 +187,7 @@ def add_up(rows: pa.Table) -> pa.Table:
     return pa.concat_tables([pa.table(back), facts], promote_options="default")
 
 
-def log_probabilities(docs: DataFrame, block_tokens: int = 2_000_000, order: int = 2) -> DataFrame:
+def log_probabilities(docs: DataFrame, block_tokens: int = 500_000, order: int = 2, range_tokens: int = 2_000_000) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of `docs`.
 
     `docs` has doc_id, text and learn, which says whether the model learns from the text (null:
@@ -205,7 +205,7 @@ def log_probabilities(docs: DataFrame, block_tokens: int = 2_000_000, order: int
     ).write.parquet(f"{folder}/blocks")
     blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
 
-    spans = max(1, blocks.count())
+    spans = max(1, blocks.count() * block_tokens // range_tokens)
     blocks.mapInArrow(lambda batches: block_counts(batches, spans, order), COUNTS).groupBy("length", "span").applyInArrow(
         add_up, TOTALS
     ).write.parquet(f"{folder}/totals")

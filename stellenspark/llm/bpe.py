@@ -6,10 +6,12 @@ are complete. Borders of all new words of a batch are tested at once on arrays;
 fail are encoded by merging step by step.
 """
 
+import gc
 import hashlib
 import json
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
 NO_TOKEN = np.int64(1) << 40
+SHORT = 64
 
 
 def byte_letters() -> dict[int, str]:
@@ -49,6 +52,9 @@ class Vocabulary:
         pairs = np.array([[ids[a], ids[b], ids[a + b]] for a, b in merges], np.int64)
         self.left[pairs[:, 2]], self.right[pairs[:, 2]] = pairs[:, 0], pairs[:, 1]
         self.merged = {(a, b): c for a, b, c in pairs.tolist()}
+        letters = [ord(c) for c in self.letters.values()]
+        self.letter_ids = np.zeros((2, max(letters) + 1), np.int64)
+        self.letter_ids[:, letters] = [[kind.get(chr(c), 0) for c in letters] for kind in (self.inner, self.final)]
         keys = pairs[:, 0] << 32 | pairs[:, 1]
         order = np.argsort(keys)
         self.keys, self.results = keys[order], pairs[order, 2]
@@ -112,9 +118,34 @@ class Vocabulary:
             ids = out
         return ids
 
+    def merge_together(self, words: list[str]) -> list[list[int]]:
+        """What `merge_exactly` gives for each of many words, by one merge in every word at a time."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        # The columns after a word's tokens hold a token without merges, one column at least.
+        tokens = np.full((len(words), sizes.max() + 1), len(self.left))
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        tokens[np.arange(tokens.shape[1]) < sizes[:, None]] = self.letter_ids[0, letters]
+        tokens[np.arange(len(words)), sizes - 1] = self.letter_ids[1, letters[np.cumsum(sizes) - 1]]
+        merges = self.merge(tokens, np.roll(tokens, -1, axis=1))
+        found, left, column = [[]] * len(words), np.arange(len(words)), np.arange(tokens.shape[1])
+        while len(left):
+            at, row = merges.argmin(axis=1), np.arange(len(left))
+            able = merges[row, at] != NO_TOKEN
+            for i, ids in zip(left[~able], tokens[~able]):
+                found[i] = ids[: sizes[i]].tolist()
+            left, tokens, merges, at = left[able], tokens[able], merges[able], at[able]
+            row, before = np.arange(len(left)), np.maximum(at - 1, 0)
+            tokens[row, at] = merges[row, at]
+            sizes[left] -= 1
+            tokens = np.take_along_axis(tokens, np.minimum(column + (column > at[:, None]), column[-1]), 1)
+            merges = np.take_along_axis(merges, np.minimum(column + (column > at[:, None]), column[-1]), 1)
+            merges[row, at] = self.merge(tokens[row, at], tokens[row, at + 1])
+            merges[row, before] = self.merge(tokens[row, before], tokens[row, before + 1])
+        return found
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Tokens of each word (not empty)."""
-        spelled = [w if w.isascii() else w.encode("utf-8").decode("latin-1").translate(self.letters) for w in words]
+        spelled = [w if w.isascii() and w.isprintable() else w.encode("utf-8").decode("latin-1").translate(self.letters) for w in words]
         proposed = [self.propose(w) for w in spelled]
         flat = np.fromiter((t for ids in proposed for t in ids), np.int64)
         ends = np.cumsum(np.fromiter(map(len, proposed), np.int64, len(proposed)))
@@ -125,8 +156,14 @@ class Vocabulary:
         fine = self.whole[flat]
         fine[borders] &= self.apart(pairs >> 32, pairs & 0xFFFFFFFF)[back]
         failed = np.flatnonzero(~np.logical_and.reduceat(fine, np.r_[0, ends[:-1]])) if len(flat) else []
+        short = [i for i in failed if len(spelled[i]) <= SHORT]
+        for at in range(0, len(short), 20_000):
+            some = short[at : at + 20_000]
+            for i, ids in zip(some, self.merge_together([spelled[i] for i in some])):
+                proposed[i] = ids
         for i in failed:
-            proposed[i] = self.merge_exactly(spelled[i])
+            if len(spelled[i]) > SHORT:
+                proposed[i] = self.merge_exactly(spelled[i])
         return proposed
 
     def words(self, text: str) -> list[str]:
@@ -142,51 +179,82 @@ class Vocabulary:
             yield from ((x, i % 2 == 1) for i, x in enumerate(self.split_special.split(text)))
 
 
+class Recent:
+    """Values of the keys met lately: those of the newest `limit` keys or more, and some before them."""
+
+    def __init__(self, limit: int):
+        self.limit, self.values, self.before = limit, {}, {}
+
+    def add(self, keys: set, make: Callable[[list], Iterable]) -> None:
+        """Have all `keys` in `values`; `make` gives the values of a list of new ones."""
+        if len(self.values) > self.limit:
+            self.values, self.before = {}, self.values
+        keys = keys - self.values.keys()
+        again = keys & self.before.keys()
+        self.values.update((key, self.before[key]) for key in again)
+        new = list(keys - again)
+        self.values.update(zip(new, make(new)))
+
+
 class Encoder:
-    """Encodes texts, keeping the tokens of up to `limit` words met lately."""
+    """Encodes texts piece by piece, keeping what `form` makes of the tokens of pieces met lately.
+
+    Pieces lie between white space, which no word crosses.
+    """
 
-    def __init__(self, vocabulary: Vocabulary, limit: int = 1 << 18):
-        self.vocabulary, self.limit, self.known = vocabulary, limit, {}
+    def __init__(self, vocabulary: Vocabulary, form: Callable[[list[int]], object], limit: int = 1 << 17):
+        self.vocabulary, self.form = vocabulary, form
+        self.pieces, self.words = Recent(limit), Recent(limit)
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
-        """Token ids of each text. New words are encoded together, for some texts at a time."""
+    def encode(self, texts: list[str]) -> Iterator[list]:
+        """The formed pieces of each text. New words are encoded together, for some texts at a time."""
         waiting, size = [], 0
         for text in texts:
-            parts = [(s if special else self.vocabulary.words(s), special) for s, special in self.vocabulary.parts(text)]
-            waiting.append(parts)
+            pieces = []
+            for part, special in self.vocabulary.parts(text):
+                # Python splits at these signs too, but they are no white space to the vocabulary.
+                whole = special or any(sign in part for sign in "\x1c\x1d\x1e\x1f")
+                pieces += [(part, special)] if whole else part.split()
+            waiting.append(pieces)
             size += len(text)
             if size > 4_000_000:
                 yield from self.finish(waiting)
                 waiting, size = [], 0
         yield from self.finish(waiting)
 
-    def finish(self, texts: list[list[tuple]]) -> Iterator[list[int]]:
-        if len(self.known) > self.limit:
-            self.known.clear()
-        new = {w for parts in texts for words, special in parts if not special for w in words} - self.known.keys()
-        new = list(new)
-        self.known.update(zip(new, self.vocabulary.encode_words(new)))
-        for parts in texts:
-            ids = []
-            for words, special in parts:
-                if special:
-                    ids.append(self.vocabulary.special[words])
-                else:
-                    for tokens in map(self.known.__getitem__, words):
-                        ids += tokens
-            yield ids
-
-
-def on_texts(docs: DataFrame, vocabulary: str, result: str, kind: pa.DataType, make: Callable) -> Column:
-    """A column of make(vocabulary, token ids) for each text; a null text counts as empty."""
+    def finish(self, texts: list[list[str | tuple[str, bool]]]) -> Iterator[list]:
+        self.pieces.add({piece for pieces in texts for piece in pieces}, self.make)
+        for pieces in texts:
+            yield list(map(self.pieces.values.__getitem__, pieces))
+
+    def make(self, pieces: list[str | tuple[str, bool]]) -> Iterator[object]:
+        """The formed tokens of each piece; a piece may also be (text, whether it is a special token)."""
+        pieces = [p if isinstance(p, tuple) else (p, False) for p in pieces]
+        words = [[] if special else self.vocabulary.words(text) for text, special in pieces]
+        self.words.add(set(chain(*words)), self.vocabulary.encode_words)
+        tokens = self.words.values
+        for (text, special), found in zip(pieces, words):
+            yield self.form([self.vocabulary.special[text]] if special else [t for w in found for t in tokens[w]])
+
+
+def on_texts(docs: DataFrame, vocabulary: str, result: str, kind: pa.DataType, form: Callable, join: Callable) -> Column:
+    """A column of what `join` makes of a text's pieces, each formed by form(vocabulary, token ids).
+
+    A null text counts as empty.
+    """
     content = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf(result)
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(Vocabulary(content.value))
-        for texts in batches:
-            ids = encoder.encode([t or "" for t in texts.to_pylist()])
-            yield pa.array([make(encoder.vocabulary, i) for i in ids], kind)
+        words = Vocabulary(content.value)
+        encoder = Encoder(words, lambda ids: form(words, ids))
+        # Nothing here refers to itself, and looking for such garbage among the words kept takes half the time.
+        gc.disable()
+        try:
+            for texts in batches:
+                yield pa.array(map(join, encoder.encode([t or "" for t in texts.to_pylist()])), kind)
+        finally:
+            gc.enable()
 
     return column(F.col("text"))
 
@@ -197,7 +265,7 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     Strings of special tokens in a text become their ids. Null and empty texts have no tokens.
     Other columns stay; one named tokens is replaced.
     """
-    ids = on_texts(docs, vocabulary, "array<int>", pa.list_(pa.int32()), lambda _, ids: ids)
+    ids = on_texts(docs, vocabulary, "array<int>", pa.list_(pa.int32()), lambda _, ids: ids, lambda pieces: [*chain(*pieces)])
     return docs.withColumn("tokens", ids)
 
 
@@ -209,13 +277,16 @@ def decode(vocabulary: Vocabulary, ids: list[int]) -> str:
 def digest_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """`docs` with `encoded`: the number of tokens, the SHA-256 of the ids, and that of the decoded text.
 
-    A check sum of a tokenized corpus, made without storing it.
+    A check sum of a tokenized corpus, made without storing it. Null and empty texts have no tokens.
     """
 
-    def digest(words: Vocabulary, ids: list[int]) -> dict:
-        listed = " ".join(map(str, ids)).encode()
-        text = decode(words, ids).encode("utf-8", "surrogatepass")
-        return {"n": len(ids), "ids": hashlib.sha256(listed).hexdigest(), "text": hashlib.sha256(text).hexdigest()}
+    def form(words: Vocabulary, ids: list[int]) -> tuple[int, bytes, bytes]:
+        return len(ids), " ".join(map(str, ids)).encode(), decode(words, ids).encode("utf-8", "surrogatepass")
+
+    def digest(pieces: list[tuple]) -> dict:
+        counts, ids, texts = zip(*pieces) if pieces else ((), (), ())
+        ids, texts = (hashlib.sha256(b" ".join(parts)).hexdigest() for parts in (ids, texts))
+        return {"n": sum(counts), "ids": ids, "text": texts}
 
     kind = pa.struct({"n": pa.int64(), "ids": pa.string(), "text": pa.string()})
-    return docs.withColumn("encoded", on_texts(docs, vocabulary, "n long, ids string, text string", kind, digest))
+    return docs.withColumn("encoded", on_texts(docs, vocabulary, "n long, ids string, text string", kind, form, digest))

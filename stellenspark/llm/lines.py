@@ -153,12 +153,13 @@ def remove_repeated_lines(docs: DataFrame, width: int = 3) -> DataFrame:
     within = stored.where(F.size(F.array_distinct("codes")) < F.size("codes")).select("doc_id", F.lit(None).cast("long").alias("code"))
     later.union(within).groupBy("doc_id").agg(F.collect_set("code").alias("known")).write.parquet(f"{folder}/later")
     later = spark.read.parquet(f"{folder}/later").withColumnRenamed("doc_id", "later_id")
-    joined = docs.join(later, F.col("doc_id") == F.col("later_id"), "left")
-    done = F.when(F.col("known").isNotNull(), cleaned(*masked("text", "known")))
-    columns = [F.col(c) for c in docs.columns if c not in ("text", "removed_lines")]
+    # The columns of `docs` travel in one, so their names cannot clash with those used here.
+    joined = docs.select(F.struct("*").alias("doc")).join(later, F.col("doc.doc_id") == F.col("later_id"), "left")
+    done = F.when(F.col("known").isNotNull(), cleaned(*masked("doc.text", "known")))
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c not in ("text", "removed_lines")]
     return joined.withColumn("cleaned", done).select(
         *columns,
-        F.coalesce("cleaned.text", "text").alias("text"),
+        F.coalesce("cleaned.text", "doc.text").alias("text"),
         F.coalesce("cleaned.removed", F.lit(0)).alias("removed_lines"),
     )
 

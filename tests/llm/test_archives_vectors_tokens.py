@@ -1,12 +1,15 @@
 """Archives by round trip, top-k search by brute force, tokens against the tokenizers library."""
 
+import hashlib
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stellenspark.llm import jobs
 from stellenspark.llm.bpe import encode_texts
 from stellenspark.llm.topk import top_inner_products
 from stellenspark.llm.warc import read_archives, write_archives
@@ -51,9 +54,21 @@ def test_repeated_ids_take_no_place_of_other_vectors(spark):
 
 def test_tokens_match_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = [None, "", "  ", "Hello WORLD's naïve 東京 ΣΑΣ 123!!", "<|endoftext|>x", "antidisestablishment " * 50, "x" * 3000, "é \U0001f600"]
+    texts = [None, "", "  ", "a\x1cb \x1f c\x85d\u2003e", "don't <|endoftext|> x<|startoftext|>", "x" * 64 + " " + "ab" * 33, "Hello WORLD's naïve 東京 ΣΑΣ 123!!", "<|endoftext|>x", "antidisestablishment " * 50, "x" * 3000, "é \U0001f600"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("tokens", F.lit("old"))
     with open(path, encoding="utf-8") as file:
         found = {r.doc_id: r.tokens for r in encode_texts(docs, file.read()).collect()}
     library = Tokenizer.from_file(path)
     assert found == {i: library.encode(t or "", add_special_tokens=False).ids for i, t in enumerate(texts)}
+
+
+def test_token_check_sums_match_the_tokenizers_library(spark, odd_dir):
+    """Over whole documents: count, ids and decoded text of each."""
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
+    library.no_truncation()
+    docs, expected = pd.read_parquet(os.path.join(odd_dir, "documents.parquet"), columns=["doc_id", "text"]), set()
+    for doc_id, text in zip(docs.doc_id, docs.text):
+        ids = library.encode(text or "", add_special_tokens=False).ids
+        sums = [hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))]
+        expected.add((doc_id, len(ids), *sums))
+    assert {tuple(r) for r in jobs.tokenized_documents(spark, odd_dir).collect()} == expected

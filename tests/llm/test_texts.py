@@ -189,3 +189,15 @@ def test_empty_tables_give_empty_results(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     for result in (log_probabilities(docs), near_duplicates(docs), remove_repeated_lines(docs), find_leaks(docs, items)):
         assert result.count() == 0
+
+
+def test_columns_named_like_helpers_stay(spark):
+    names = ["known", "later_id", "cleaned", "doc", "row", "leaked", "code"]
+    text = "One line here. Another line there. A third line now."
+    docs = spark.createDataFrame([(i, text, *names) for i in range(3)], ["doc_id", "text", *names])
+    found = remove_repeated_lines(docs).collect()
+    assert [len(r.text) for r in sorted(found, key=lambda r: r.doc_id)] == [len(text), 0, 0]
+    kept = drop_near_duplicates(spark, docs, "").collect()
+    assert len(kept) == 1
+    for row in [*found, *kept]:
+        assert [row[n] for n in names] == names
