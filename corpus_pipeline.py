@@ -36,19 +36,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     without an id stay unless they are near copies of another one.
     """
     folder = run_folder(spark, "numbered")
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).withColumnRenamed("doc_id", "row")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
     smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("smallest")
-    kept = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(smallest).select("smallest.row")
-    return rows.join(kept, "row", "left_semi").select(docs.columns)
+    kept = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(smallest).select("smallest.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage, told apart by their texts as ids can be missing."""
     code = F.xxhash64("text")
     leaks = find_leaks(docs.select(code.alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select(F.col("doc_id").alias("leaked")).distinct(), code == F.col("leaked"), "left_anti").select(docs.columns)
+    rows = docs.select(code.alias("code"), F.struct("*").alias("doc"))
+    return rows.join(leaks.select(F.col("doc_id").alias("code")).distinct(), "code", "left_anti").select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
