@@ -17,7 +17,7 @@ def load_region_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOAD_REGION_SHAPES_SQL = r"""
 WITH s AS (SELECT name, geometry_type,
-                  regexp_replace(coordinates, 'np\.float64\(([^()]*)\)', '\1', 'g') AS c
+                  regexp_replace(coordinates, 'np\.float64\((-?[0-9]+(?:\.[0-9]*)?(?:[eE][-+]?[0-9]+)?)\)', '\1', 'g') AS c
            FROM state_shapes)
 SELECT name AS state, geometry_type,
   (CASE WHEN geometry_type = 'Polygon' THEN 1 ELSE len(c::JSON::DOUBLE[][][][]) END)::INT AS n_polygons,

@@ -11,7 +11,7 @@ _POLYGON = T.ArrayType(_RING)
 _MULTI = T.ArrayType(_POLYGON)
 
 # Numbers written as numpy scalar reprs, np.float64(7.61799), are read as the number inside.
-_NUMPY_SCALAR = r"np\.float64\(([^()]*)\)"
+_NUMPY_SCALAR = r"np\.float64\((-?[0-9]+(?:\.[0-9]*)?(?:[eE][-+]?[0-9]+)?)\)"
 
 
 def coordinates_json(c: str | Column = "coordinates") -> Column:

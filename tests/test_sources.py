@@ -39,3 +39,10 @@ def test_text_after_a_geometry_fails_the_job(spark):
 
 def test_raw_postings_are_read_without_a_shuffle(spark, tiny_dir):
     assert raw_postings(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 0
+
+
+@pytest.mark.parametrize("number", ["np.float64(1.0, 2.0)", "np.float64([1.0,2.0])", "np.float64()", "np.float32(1.0)", "np.float64(np.float64(1.0))", "float(1.0)"])
+def test_other_wrappers_than_one_number_fail(spark, number):
+    shapes = spark.createDataFrame([("A", "Polygon", f"[[[{number}, 2.0]]]")], "name string, geometry_type string, coordinates string")
+    with pytest.raises(Exception, match="unparsable geometry"):
+        parse_regions(shapes).collect()
