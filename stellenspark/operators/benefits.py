@@ -37,6 +37,15 @@ def first_offered(rows: DataFrame, keys: Sequence[str], mask: str = "offered", o
     return rows.groupBy(*keys).agg(F.min_by(mask, order).alias(mask))
 
 
+def offering_counts(first: DataFrame, group_cols: Sequence[str], benefits: Sequence[str], mask: str = "offered") -> DataFrame:
+    """Per group, the number of postings and for each benefit how many offer it, from one mask per posting."""
+    aggs = [F.count(F.lit(1)).alias("n_postings")] + [
+        F.sum(F.col(mask).bitwiseAND(F.lit(1 << i)).cast("boolean").cast("long")).cast("long").alias(b)
+        for i, b in enumerate(benefits)
+    ]
+    return first.groupBy(*group_cols).agg(*aggs)
+
+
 def shares_from_masks(
     first: DataFrame,
     catalog: DataFrame,
@@ -45,11 +54,7 @@ def shares_from_masks(
     mask: str = "offered",
 ) -> DataFrame:
     """Benefit shares from one offered-flags mask per posting (and group)."""
-    aggs = [F.count(F.lit(1)).alias("n_postings")] + [
-        F.sum(F.col(mask).bitwiseAND(F.lit(1 << i)).cast("boolean").cast("long")).cast("long").alias(b)
-        for i, b in enumerate(benefits)
-    ]
-    return shares_from_sums(first.groupBy(*group_cols).agg(*aggs), group_cols, catalog, benefits)
+    return shares_from_sums(offering_counts(first, group_cols, benefits, mask), group_cols, catalog, benefits)
 
 
 def benefit_sums(

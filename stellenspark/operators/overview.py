@@ -9,6 +9,7 @@ row of a posting is its first.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -112,3 +113,36 @@ def rows_with_state_count(df: DataFrame) -> DataFrame:
     counts = state_counts(df)
     rows = expand_nationwide(df.select("row_seq", "state"))
     return rows.join(counts, "state", "left").select("row_seq", "state", "n_rows")
+
+
+def page_figures(df: DataFrame) -> DataFrame:
+    """All figures of the overview page over filtered rows: figure, category, posted_on and n.
+
+    'kpi' has the headline counts, 0 for no rows; 'state', 'company_size' and 'portal' the counts
+    behind the map, the size chart and the trend, the last one per day. Rows without a category
+    count in none. Expects a parsed `posted_on` column.
+    """
+    names = {"postings": "n_postings", "titles": "n_titles", "companies": "n_companies"}
+    headline = F.inline(F.array(*[F.struct(F.lit(k).alias("category"), F.col(c).alias("n")) for k, c in names.items()]))
+    figures = {
+        "kpi": kpis(df).select(headline),
+        "state": state_counts(df).select(F.col("state").alias("category"), F.col("n_rows").alias("n")),
+        "company_size": size_distribution(df).select(F.col("company_size").alias("category"), F.col("n_postings").alias("n")),
+        "portal": portal_trend(df).select(F.col("portal").alias("category"), F.col("n_postings").alias("n"), "posted_on"),
+    }
+    parts = [rows.withColumn("figure", F.lit(figure)) for figure, rows in figures.items()]
+    page = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return page.select("figure", "category", "posted_on", "n")
+
+
+def state_size_matrix(df: DataFrame) -> DataFrame:
+    """Postings per state and company size, a nationwide posting counting in every state.
+
+    A posting counts once per state, with the size on its first row there. First rows are taken
+    per stored state before nationwide ones are spread, so only those are copied 16 times.
+    """
+    rows = df.where(F.col("state").isNotNull())
+    stored = keep_first(rows, ["state", "posting_id"], ["company_size"])
+    first = keep_first(expand_nationwide(stored), ["state", "posting_id"], ["company_size"])
+    counts = first.where(F.col("company_size").isNotNull()).groupBy("state", "company_size").agg(F.count(F.lit(1)).alias("n_postings"))
+    return counts.select("state", "company_size", size_rank().alias("size_rank"), "n_postings")

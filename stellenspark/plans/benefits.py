@@ -9,6 +9,7 @@ from stellenspark.functions.shares import share_pct
 from stellenspark.operators.benefits import (
     first_offered,
     offered_mask,
+    offering_counts,
     present_benefits,
     shares_from_masks,
 )
@@ -19,6 +20,7 @@ from stellenspark.operators.segments import (
     title_segment_counts,
     title_segment_rows,
 )
+from stellenspark.operators.selection import Selection
 from stellenspark.plans.sql_parts import (
     EXPANDED_STATE_SQL,
     N_BENEFITS_SQL,
@@ -26,6 +28,7 @@ from stellenspark.plans.sql_parts import (
     benefit_share_sql,
     share_pct_sql,
 )
+from stellenspark.schema import BENEFITS
 from stellenspark.sources.postings import (
     benefit_catalog,
     raw_postings,
@@ -185,6 +188,34 @@ SELECT n_benefits, n_postings,
        {share_pct_sql('n_postings', '(SELECT sum(n_postings) FROM c)')} AS share_pct
 FROM c"""
 
+def benefit_share_trend_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benefit shares per month for each watchlist title; zeros stay, so the end of an offer shows."""
+    raw = with_posting_day(raw_postings(spark, data_dir)).where(F.col("month").isNotNull())
+    flags = present_benefits(raw)
+    rows = title_segment_rows(
+        raw.select("row_seq", "posting_id", "job_title", "month", offered_mask(flags).alias("offered")),
+        read_table(spark, data_dir, "title_watchlist"),
+    )
+    first = first_offered(rows, ["job_title", "month", "posting_id"])
+    counts = offering_counts(first, ["job_title", "month"], flags)
+    long = counts.unpivot(["job_title", "month", "n_postings"], flags, "benefit", "n_offering")
+    labelled = long.join(benefit_catalog(spark, data_dir), "benefit")
+    columns = ["job_title", "month", "benefit", "label", "category", "n_offering", "n_postings"]
+    return labelled.select(*columns, share_pct("n_offering", "n_postings").alias("share_pct"))
+
+
+BENEFIT_SHARE_TREND_BY_TITLE_SQL = f"""WITH {POSTINGS_CTE},
+f AS (
+  SELECT * FROM p WHERE month IS NOT NULL AND job_title IN (SELECT title FROM title_watchlist)
+  QUALIFY row_number() OVER (PARTITION BY job_title, month, posting_id ORDER BY row_seq) = 1
+),
+s AS (SELECT job_title, month, count(*) AS n, {", ".join(f"sum(coalesce(({b} = 1)::INT, 0)) AS {b}" for b in BENEFITS)}
+      FROM f GROUP BY job_title, month),
+l AS (UNPIVOT s ON {", ".join(BENEFITS)} INTO NAME benefit VALUE k)
+SELECT job_title, month, benefit, label, category, k::BIGINT AS n_offering, n::BIGINT AS n_postings,
+       {share_pct_sql("k", "n")} AS share_pct
+FROM l JOIN benefit_catalog USING (benefit)"""
+
 # The entry comparison: permanent postings for two job titles.
 FLAGSHIP_CONTRACT = "Feste Anstellung"
 FLAGSHIP_LEFT_TITLE = "Pflegefachkraft (m/w/d)"
@@ -196,12 +227,10 @@ def title_comparison(
     data_dir: str,
     left_title: str,
     right_title: str,
-    contract_type: str | None = FLAGSHIP_CONTRACT,
+    selection: Selection = Selection(contract="unbefristet"),
 ) -> DataFrame:
-    """Benefit shares of two job titles side by side ('left', 'right'), under a contract type."""
-    raw = raw_postings(spark, data_dir)
-    if contract_type is not None:
-        raw = raw.where(F.col("contract_type") == F.lit(contract_type))
+    """Benefit shares of two job titles side by side ('left', 'right'), over the selected postings."""
+    raw = with_posting_day(raw_postings(spark, data_dir)).where(selection.condition())
     segments = [Segment("left", job_title=left_title), Segment("right", job_title=right_title)]
     return segment_benefit_shares(raw, segments, benefit_catalog(spark, data_dir), col="side")
 

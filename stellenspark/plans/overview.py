@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from stellenspark.operators import overview as ov
 from stellenspark.operators.dedup import keep_first
 from stellenspark.operators.nationwide import expand_nationwide as expand
+from stellenspark.operators.selection import Selection
+from stellenspark.plans.ingest import ingest, read_postings
 from stellenspark.plans.sql_parts import EXPANDED_STATE_SQL, POSTINGS_CTE, SIZES_SQL
-from stellenspark.sources.postings import raw_postings, read_table, with_posting_day
+from stellenspark.session import run_folder
+from stellenspark.sources.postings import raw_postings, read_table, table_path, with_posting_day
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,3 +158,64 @@ WITH {POSTINGS_CTE},
 e AS (SELECT month, {EXPANDED_STATE_SQL} AS state FROM p WHERE month IS NOT NULL)
 SELECT month, state, count(*)::BIGINT AS n_rows FROM e WHERE state IS NOT NULL
 GROUP BY month, state"""
+
+
+# Permanent full-time jobs in the south that ask for experience, in one quarter.
+SOUTHERN_SUMMER = Selection(
+    portals=("stepstone", "indeed"),
+    states=("Bayern", "Baden-Württemberg", "bundesweit"),
+    months=("2025-07", "2025-08", "2025-09"),
+    work_time="Vollzeit",
+    experience_required=1,
+    contract="unbefristet",
+)
+
+
+def selected_overview(spark: SparkSession, root: str, selection: Selection) -> DataFrame:
+    """The overview page for one selection, from the postings table stored under `root`.
+
+    A selection of months reads only their partitions. Rows whose date text is not a date are not
+    in the stored table and count for no selection.
+    """
+    return ov.page_figures(read_postings(spark, root).where(selection.condition()))
+
+
+def overview_for_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the postings by month and compute the overview page for experienced full-time jobs in the south."""
+    root = run_folder(spark, "overview")
+    ingest(spark, table_path(data_dir, "job_postings_raw"), root)
+    return selected_overview(spark, root, SOUTHERN_SUMMER)
+
+
+OVERVIEW_FOR_SELECTION_SQL = f"""
+WITH {POSTINGS_CTE},
+s AS (
+  SELECT * FROM p
+  WHERE portal IN ('stepstone', 'indeed') AND state IN ('Bayern', 'Baden-Württemberg', 'bundesweit')
+    AND month IN ('2025-07', '2025-08', '2025-09') AND work_time = 'Vollzeit'
+    AND experience_required = 1 AND contract_type = 'Feste Anstellung'
+),
+f AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY posting_id ORDER BY row_seq) = 1),
+d AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY posting_id, portal ORDER BY row_seq) = 1)
+SELECT 'kpi' AS figure, 'postings' AS category, NULL::DATE AS posted_on, count(*)::BIGINT AS n FROM f
+UNION ALL SELECT 'kpi', 'titles', NULL, count(DISTINCT job_title) FROM f
+UNION ALL SELECT 'kpi', 'companies', NULL, count(DISTINCT company) FROM f
+UNION ALL SELECT 'state', state, NULL, count(*) FROM (SELECT {EXPANDED_STATE_SQL} AS state FROM s) GROUP BY state
+UNION ALL SELECT 'company_size', company_size, NULL, count(*) FROM f WHERE company_size IS NOT NULL GROUP BY company_size
+UNION ALL SELECT 'portal', portal, posted_on, count(*) FROM d GROUP BY portal, posted_on"""
+
+
+def state_size_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct postings per state and company size, nationwide postings counting in all states."""
+    return ov.state_size_matrix(raw_postings(spark, data_dir))
+
+
+STATE_SIZE_MATRIX_SQL = f"""
+WITH e AS (SELECT row_seq, posting_id, company_size, {EXPANDED_STATE_SQL} AS state FROM job_postings_raw),
+f AS (
+  SELECT * FROM e WHERE state IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY state, posting_id ORDER BY row_seq) = 1
+)
+SELECT state, company_size, nullif(list_position({SIZES_SQL}, company_size), 0)::INT AS size_rank,
+       count(*)::BIGINT AS n_postings
+FROM f WHERE company_size IS NOT NULL GROUP BY state, company_size"""

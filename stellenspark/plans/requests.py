@@ -262,3 +262,21 @@ SELECT g.request_id, g.benefit,
 FROM g
 LEFT JOIN cmp l ON l.request_id = g.request_id AND l.benefit = g.benefit AND l.side = 'left'
 LEFT JOIN cmp rt ON rt.request_id = g.request_id AND rt.benefit = g.benefit AND rt.side = 'right'"""
+
+
+def request_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per selection, the ten job titles with the most distinct postings, equal ones in text order."""
+    pairs = _pairs(spark, data_dir, ["posting_id", "job_title"]).where(F.col("job_title").isNotNull())
+    counts = count_postings(pairs, ["request_id", "job_title"])
+    order = Window.partitionBy("request_id").orderBy(F.desc("n_postings"), "job_title")
+    ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= 10)
+    return ranked.select("request_id", "rank", "job_title", "n_postings")
+
+
+REQUEST_TOP_TITLES_SQL = f"""WITH {REQUEST_ROWS_CTE},
+c AS (SELECT request_id, job_title,
+             (count(DISTINCT posting_id) + max(CASE WHEN posting_id IS NULL THEN 1 ELSE 0 END))::BIGINT AS n_postings
+      FROM m WHERE job_title IS NOT NULL GROUP BY request_id, job_title)
+SELECT request_id, (row_number() OVER o)::INT AS rank, job_title, n_postings
+FROM c WINDOW o AS (PARTITION BY request_id ORDER BY n_postings DESC, job_title)
+QUALIFY row_number() OVER o <= 10"""
