@@ -7,6 +7,7 @@ row per range supplies what all earlier ranges contribute.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -27,8 +28,14 @@ def with_range(df: DataFrame, order: Sequence[str], n_ranges: int | None = None)
     borders = sample.agg(F.sort_array(F.collect_list("__at")).alias("__sorted")).select(
         F.filter("__sorted", lambda _, i: i % SAMPLED_PER_RANGE == SAMPLED_PER_RANGE - 1).alias("__borders")
     )
-    number = F.size(F.filter("__borders", lambda border: border <= at))
-    return df.crossJoin(F.broadcast(borders)).withColumn("__range", number).drop("__borders")
+    # Every `step`-th border first, then those up to the next one: few comparisons for many borders.
+    step = max(1, math.isqrt(n))
+    heads = F.filter("__borders", lambda _, i: i % step == 0).alias("__heads")
+    ranged = df.crossJoin(F.broadcast(borders.select("__borders", heads)))
+    passed = F.size(F.filter("__heads", lambda border: border <= at))
+    begin = F.greatest(passed - 1, F.lit(0)) * step
+    number = begin + F.size(F.filter(F.slice("__borders", begin + 1, F.lit(step)), lambda border: border <= at))
+    return ranged.withColumn("__range", number).drop("__borders", "__heads")
 
 
 def earlier_ranges() -> WindowSpec:

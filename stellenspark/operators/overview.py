@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stellenspark.operators.dedup import keep_first
 from stellenspark.operators.nationwide import counts_by_expanded_state, expand_nationwide
 from stellenspark.schema import SIZES
+from stellenspark.session import run_folder
 
 
 def size_rank(c: str | Column = "company_size", sizes: Sequence[str] = SIZES) -> Column:
@@ -106,13 +107,14 @@ def with_regions(counts: DataFrame, regions: DataFrame) -> DataFrame:
 def rows_with_state_count(df: DataFrame) -> DataFrame:
     """Each expanded row with the row count of its state; null for a null state.
 
-    The counts come from the pre-aggregated `state_counts`, joined back on the state,
-    instead of a window over the state: a window keyed by about 16 states would put each
-    state's rows, a third of the data for the largest one, into a single task.
+    The counts are written to a table of their own first, so their size is known when they are
+    joined back: a small table is sent to the posting rows, which stay where they are, and only a
+    table too large for that makes them move.
     """
-    counts = state_counts(df)
+    folder = run_folder(df.sparkSession, "state-counts")
+    state_counts(df).write.parquet(folder)
     rows = expand_nationwide(df.select("row_seq", "state"))
-    return rows.join(counts, "state", "left").select("row_seq", "state", "n_rows")
+    return rows.join(df.sparkSession.read.parquet(folder), "state", "left").select("row_seq", "state", "n_rows")
 
 
 def page_figures(df: DataFrame) -> DataFrame:

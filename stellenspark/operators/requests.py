@@ -92,9 +92,8 @@ def request_index(requests: DataFrame, n_words: int) -> DataFrame:
     Request k owns bit k % 64 of word k // 64. For each dimension d the struct's `masks`
     hold `d_wild`, the words of the requests leaving d unset, and `d_by_value`, a map from
     each selected value to the words of the requests accepting it (those selecting it plus
-    the wild ones); `ids` lists the request ids by bit position. It is computed from one
-    scan of the requests table, so it grows with the requests and their selected values
-    only, never with the postings.
+    the wild ones). It is computed from one scan of the requests table, so it grows with the
+    requests and their selected values only, never with the postings.
     """
     req = request_positions(requests)
     entries = F.array(
@@ -149,14 +148,7 @@ def request_index(requests: DataFrame, n_words: int) -> DataFrame:
                 F.collect_list(F.when(is_d & ~F.col("wild"), F.struct("value", "words")))
             ).alias(f"{d.name}_by_value")
         )
-    masks = groups.agg(F.struct(*fields).alias("masks"))
-    ids = req.agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("__pos", "request_id"))), lambda x: x["request_id"]
-        ).alias("ids")
-    )
-    # Both sides are single rows: the join only places them side by side.
-    return masks.crossJoin(ids).select(F.struct("masks", "ids").alias(INDEX_COLUMN))
+    return groups.agg(F.struct(F.struct(*fields).alias("masks")).alias(INDEX_COLUMN))
 
 
 def accepting_words(dims: Sequence[FilterDim], n_words: int, index: Column) -> list[Column]:

@@ -13,6 +13,7 @@ from stellenspark.operators.benefits import (
     present_benefits,
     shares_from_masks,
 )
+from stellenspark.operators.packages import frequent_sets
 from stellenspark.operators.nationwide import expand_nationwide
 from stellenspark.operators.segments import (
     Segment,
@@ -216,6 +217,39 @@ SELECT job_title, month, benefit, label, category, k::BIGINT AS n_offering, n::B
        {share_pct_sql("k", "n")} AS share_pct
 FROM l JOIN benefit_catalog USING (benefit)"""
 
+def benefit_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of benefits that at least a hundredth of all postings offer together, and how much more than by chance."""
+    raw = raw_postings(spark, data_dir)
+    order = {r.benefit: r.catalog_ord for r in benefit_catalog(spark, data_dir).where(F.col("benefit").isin(list(BENEFITS))).collect()}
+    flags = sorted((b for b in present_benefits(raw) if b in order), key=order.get)
+    first = first_offered(raw.withColumn("offered", offered_mask(flags)), ["posting_id"])
+    return frequent_sets(first, flags, least=0.01)
+
+
+def _packages_sql() -> str:
+    bits = " + ".join(f"coalesce(({b} = 1)::BIGINT, 0) * (1 << {i})" for i, b in enumerate(BENEFITS))
+    return f"""WITH RECURSIVE {_FIRST_ROWS},
+o AS MATERIALIZED (SELECT {bits} AS m, count(*) AS c FROM f GROUP BY 1),
+t AS (SELECT sum(c) AS n FROM o),
+b AS (SELECT benefit, list_position({list(BENEFITS)}, benefit) - 1 AS bit, catalog_ord FROM benefit_catalog),
+s AS (SELECT b.*, sum(c) AS k FROM b JOIN o ON (m >> bit) & 1 = 1 GROUP BY ALL),
+r AS (
+  SELECT (1::BIGINT << bit) AS m, catalog_ord AS last, benefit::VARCHAR AS benefits, 1 AS size, k::BIGINT AS k, k / n AS chance
+  FROM s, t WHERE k >= 0.01 * n
+  UNION ALL
+  SELECT * FROM (
+    SELECT r.m | (1::BIGINT << s.bit) AS m, s.catalog_ord, r.benefits || '|' || s.benefit, r.size + 1,
+           (SELECT sum(c) FROM o WHERE o.m & (r.m | (1::BIGINT << s.bit)) = (r.m | (1::BIGINT << s.bit)))::BIGINT AS k,
+           r.chance * s.k / n
+    FROM r JOIN s ON s.catalog_ord > r.last, t
+  ) WHERE k >= 0.01 * (SELECT n FROM t)
+)
+SELECT benefits, size::INT AS n_benefits, k AS n_offering, k / n * 100 AS share_pct, k / n / chance AS lift
+FROM r, t WHERE size > 1"""
+
+
+BENEFIT_PACKAGES_SQL = _packages_sql()
+
 # The entry comparison: permanent postings for two job titles.
 FLAGSHIP_CONTRACT = "Feste Anstellung"
 FLAGSHIP_LEFT_TITLE = "Pflegefachkraft (m/w/d)"

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stellenspark.functions.dates import date_status, month_key, posting_day
 from stellenspark.operators import quality as q
+from stellenspark.operators.gaps import feed_gaps
+from stellenspark.operators.overview import portal_trend
 from stellenspark.plans.sql_parts import POSTING_DAY_SQL, POSTINGS_CTE, SIZES_SQL, STATES_SQL
 from stellenspark.schema import BENEFITS, RAW_SCHEMA
 from stellenspark.sources.postings import raw_postings, with_posting_day
@@ -109,3 +111,23 @@ WITH s AS (SELECT posting_id, list_sort(list(DISTINCT portal)) AS ps FROM job_po
            WHERE posting_id IS NOT NULL AND portal IS NOT NULL GROUP BY posting_id)
 SELECT array_to_string(ps, '|') AS portals, len(ps)::INT AS n_portals, count(*)::BIGINT AS n_postings
 FROM s GROUP BY ALL"""
+
+
+def portal_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a portal delivered less than half of what is usual for the weekday."""
+    return feed_gaps(portal_trend(with_posting_day(raw_postings(spark, data_dir))))
+
+
+PORTAL_FEED_GAPS_SQL = f"""
+WITH {POSTINGS_CTE},
+f AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY posting_id, portal ORDER BY row_seq) = 1),
+t AS (SELECT posted_on, portal, count(*) AS n FROM f WHERE posted_on IS NOT NULL AND portal IS NOT NULL GROUP BY ALL),
+b AS (SELECT portal, min(posted_on) AS first, (SELECT max(posted_on) FROM t) AS last FROM t GROUP BY portal),
+d AS (SELECT portal, first, unnest(range(first, last + 1, INTERVAL 1 DAY))::DATE AS posted_on FROM b),
+n AS (SELECT d.*, coalesce(n, 0) AS n FROM d LEFT JOIN t USING (portal, posted_on)),
+u AS (
+  SELECT a.portal, a.posted_on, a.n, median(b.n) AS usual
+  FROM n a JOIN n b ON a.portal = b.portal AND a.posted_on - b.posted_on IN (7, 14, 21, 28)
+  WHERE a.posted_on - a.first >= 28 GROUP BY ALL
+)
+SELECT portal, posted_on, n::BIGINT AS n_postings, usual::DOUBLE AS usual FROM u WHERE n < usual / 2"""

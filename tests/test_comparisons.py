@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stellenspark.operators.overview import rows_with_state_count
 from stellenspark.operators.phrases import stated_values
 from stellenspark.operators.selection import Selection
 from stellenspark.operators.star import with_values, write_star
@@ -118,3 +119,17 @@ def test_first_and_longest_phrase_decides(spark, text, expected):
         ["home_office"],
     ).collect()
     assert (found[0].home_office if found else None) == expected
+
+
+def test_rows_stay_where_they_are_for_few_states(spark):
+    rows = spark.createDataFrame([(1, "Bayern"), (2, "bundesweit"), (3, None)], "row_seq long, state string")
+    counted = rows_with_state_count(rows)
+    assert {(r.state, r.n_rows) for r in counted.where("row_seq != 2").collect()} == {("Bayern", 2), (None, None)}
+    assert "BroadcastHashJoin" in counted._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        large = rows_with_state_count(rows)
+        assert "SortMergeJoin" in large._jdf.queryExecution().executedPlan().toString()
+        assert sorted(large.collect(), key=str) == sorted(counted.collect(), key=str)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
