@@ -19,29 +19,54 @@ WORD = re.compile(r"\w+")
 LEAKS = "array<struct<item_id: long, item_words: int, covered: int>>"
 
 
+def matching_runs(item: np.ndarray, text: np.ndarray, at_once: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(item start, text start, length) of the longest runs of equal codes.
+
+    Equal pairs are looked at about `at_once` at a time and only the ends of runs are kept, so a word
+    repeated in both takes little memory.
+    """
+    order = np.argsort(item, kind="stable")
+    low, high = (np.searchsorted(item[order], text, side) for side in ("left", "right"))
+    places = np.flatnonzero(high > low)
+    low, counts = low[places], (high - low)[places]
+    parts = np.cumsum(counts) // at_once
+    starts, ends = [], []
+    for part in np.split(np.arange(len(places)), np.flatnonzero(np.diff(parts)) + 1):
+        n = counts[part]
+        b = np.repeat(places[part], n)
+        a = order[np.repeat(low[part] - np.cumsum(n) + n, n) + np.arange(len(b))]
+        first = (a == 0) | (b == 0) | (item[a - 1] != text[b - 1])
+        last = (a == len(item) - 1) | (b == len(text) - 1)
+        last[~last] = item[a[~last] + 1] != text[b[~last] + 1]
+        starts.append((a[first], b[first]))
+        ends.append((a[last], b[last]))
+    (a, b), (end, other) = (map(np.concatenate, zip(*found)) for found in (starts, ends))
+    order = np.lexsort((a, b - a))
+    return a[order], b[order], end[np.lexsort((end, other - end))] - a[order] + 1
+
+
+def without(runs: tuple[np.ndarray, ...], side: int, start: int, stop: int) -> tuple[np.ndarray, ...]:
+    """What is left of `runs` outside [start, stop) of the item (side 0) or the text (side 1)."""
+    a, b, n = runs
+    before, after = (np.clip(edge - runs[side], 0, n) for edge in (start, stop))
+    pieces = (np.r_[a, a + after], np.r_[b, b + after], np.r_[before, n - after])
+    return tuple(x[pieces[2] > 0] for x in pieces)
+
+
 def greedy_tiles(item: np.ndarray, text: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     """(item start, text start, length) of the tiles, longest first; ties go to the first in the item.
 
     Windows of `least` codes are compared by their Karp-Rabin codes, and windows that match at
     neighbouring places on both sides make up one run.
     """
-    known, sought = window_codes(item, least), window_codes(text, least)
-    order = np.argsort(known, kind="stable")
-    low, high = (np.searchsorted(known[order], sought, side) for side in ("left", "right"))
-    spots = np.repeat(np.arange(len(sought)), high - low)
-    firsts = np.repeat(high - np.cumsum(high - low), high - low) + np.arange(len(spots))
-    a, b = order[firsts].astype(np.int64), spots
-    tiles = []
-    while len(a):
-        order = np.lexsort((a, b - a))
-        a, b = a[order], b[order]
-        breaks = np.flatnonzero((np.diff(b - a, prepend=np.nan) != 0) | (np.diff(a, prepend=-9) != 1))
-        lengths = np.diff(breaks, append=len(a))
-        best = min(np.flatnonzero(lengths == lengths.max()), key=lambda i: (a[breaks[i]], b[breaks[i]]))
-        x, y, length = int(a[breaks[best]]), int(b[breaks[best]]), int(lengths[best]) + least - 1
+    runs, tiles = matching_runs(window_codes(item, least), window_codes(text, least)), []
+    while len(runs[0]):
+        a, b, n = runs
+        longest = np.flatnonzero(n == n.max())
+        best = longest[np.lexsort((b[longest], a[longest]))[0]]
+        x, y, length = int(a[best]), int(b[best]), int(n[best]) + least - 1
         tiles.append((x, y, length))
-        free = ((a + least <= x) | (a >= x + length)) & ((b + least <= y) | (b >= y + length))
-        a, b = a[free], b[free]
+        runs = without(without(runs, 0, x - least + 1, x + length), 1, y - least + 1, y + length)
     return tiles
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from corpus_pipeline import drop_leaked_benchmarks, drop_near_duplicates
 from stellenspark.llm.backoff import Discounts, log_probabilities
-from stellenspark.llm.decontamination import find_leaks
+from stellenspark.llm.decontamination import find_leaks, greedy_tiles
 from stellenspark.llm.lines import remove_repeated_lines
 from stellenspark.llm.quality import score_quality
 from stellenspark.llm.secrets import scan_versions
@@ -157,6 +157,37 @@ def test_reordered_passages_are_found(spark):
     assert {(r.doc_id, r.item_id, r.covered) for r in find_leaks(docs, items).collect()} == {(0, 7, 15), (4, 7, 15)}
 
 
+def plain_tiles(item, text, least):
+    """Greedy tiles by trying every pair of starts among unmarked words."""
+    free, open_, tiles = [True] * len(item), [True] * len(text), []
+    while True:
+        best = (least - 1, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and free[i + n] and open_[j + n] and item[i + n] == text[j + n]:
+                    n += 1
+                best = (n, i, j) if n > best[0] else best
+        n, i, j = best
+        if n < least:
+            return tiles
+        tiles.append((i, j, n))
+        free[i : i + n], open_[j : j + n] = [False] * n, [False] * n
+
+
+@pytest.mark.parametrize("kinds", [1, 2, 3, 8])
+def test_tiles_match_trying_every_start(kinds):
+    for _ in range(25):
+        item, text = (RANDOM.integers(0, kinds, RANDOM.integers(0, 30)) for _ in range(2))
+        found = greedy_tiles(item.astype(np.uint64), text.astype(np.uint64), 3)
+        assert found == plain_tiles(item.tolist(), text.tolist(), 3)
+
+
+def test_tiles_of_one_word_repeated_many_times():
+    item, text = np.ones(1000, np.uint64), np.ones(60_000, np.uint64)
+    assert greedy_tiles(item, text, 5) == [(0, 0, 1000)]
+
+
 def test_each_blob_is_scanned_once(spark):
     # The credentials are made up for this test.
     text = "ü password = 'hunter22' and AKIA" + "ABCD" * 4
