@@ -110,24 +110,24 @@ def members(source: pa.NativeFile, start: int, end: int, chunk: int = 1 << 17) -
         at, data = at + skip, data[skip:]
         if at >= end:
             return
-        unpack, parts, fed = zlib.decompressobj(31), [], data
+        unpack, parts, fed, taken, head = zlib.decompressobj(31), [], data, len(data), b""
         try:
             while True:
                 parts.append(unpack.decompress(fed))
-                if not b"WARC/1.".startswith(b"".join(parts)[:7]) or unpack.eof:
+                head += parts[-1][: 7 - len(head)]
+                if not b"WARC/1.".startswith(head) or unpack.eof:
                     break
                 if not (fed := source.read(chunk)):
                     break
-                data += fed
+                taken += len(fed)
         except zlib.error:
-            parts = []
-        content = b"".join(parts)
-        if unpack.eof and content.startswith(b"WARC/1."):
-            yield at, content
-            used = len(data) - len(unpack.unused_data)
+            head = b""
+        if unpack.eof and head == b"WARC/1.":
+            yield at, b"".join(parts)
+            at, data = at + taken - len(unpack.unused_data), unpack.unused_data
         else:
-            used = 1
-        at, data = at + used, data[used:]
+            at, data = at + 1, data[1:]
+            source.seek(at + len(data))
 
 
 def parse(content: bytes) -> dict:

@@ -1,6 +1,9 @@
 """Archives by round trip, top-k search by brute force, tokens against the tokenizers library."""
 
+import base64
+import gzip
 import hashlib
+import io
 import os
 
 import numpy as np
@@ -12,7 +15,7 @@ from tokenizers import Tokenizer
 from stellenspark.llm import jobs
 from stellenspark.llm.bpe import encode_texts
 from stellenspark.llm.topk import top_inner_products
-from stellenspark.llm.warc import read_archives, write_archives
+from stellenspark.llm.warc import members, read_archives, write_archives
 from stellenspark.session import run_folder
 
 
@@ -29,6 +32,35 @@ def test_archives_read_back_from_any_split(spark, split_bytes):
         assert bytes(held.payload).decode() == (text or "") and found[i].payload_bytes == len((text or "").encode())
 
 
+def test_members_are_found_among_broken_ones():
+    """Corrupted, foreign and cut members, made up for this test, hide no record after them."""
+    records = [b"WARC/1.1\r\n\r\n" + os.urandom(n) for n in (10, 3_000_000, 500)]
+    whole = [gzip.compress(r) for r in records]
+    broken = whole[1][:200_000] + bytes(50) + whole[1][200_050:]
+    parts = [whole[0], broken, gzip.compress(b"other"), gzip.compress(b""), whole[1], whole[1][:1000], whole[2]]
+    data = b"".join(parts)
+    starts = np.cumsum([0] + [len(p) for p in parts])
+    found = list(members(io.BytesIO(data), 0, len(data), 1 << 12))
+    assert found == [(starts[i], r) for i, r in zip((0, 4, 6), records)]
+    assert list(members(io.BytesIO(data), 1, int(starts[6]), 1 << 12)) == found[1:2]
+
+
+def test_page_job_reads_back_what_it_wrote(spark, odd_dir):
+    pages = spark.read.parquet(f"{odd_dir}/pages.parquet").select("page_id", "html").collect()
+    payloads = {r.page_id: (r.html or "").encode() for r in pages}
+    largest = {}
+    for page, payload in payloads.items():
+        largest[payload] = max(page, largest.get(payload, page))
+    expected = {
+        (page, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), *(
+            ("response", None) if largest[data] == page else ("revisit", largest[data])
+        ))
+        for page, data in payloads.items()
+    }
+    found = jobs.archive_pages(spark, odd_dir).collect()
+    assert len(found) == len(pages) and {tuple(r) for r in found} == expected
+
+
 def test_top_inner_products_match_brute_force(spark):
     vectors = np.random.default_rng(2).integers(-4, 5, (300, 6))  # small numbers, so scores tie often
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(300, None), (301, [None] * 6)], "vec_id long, components array<long>")
