@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stellenspark.functions.dates import month_label_from_key
+from stellenspark.operators.ordering import ranks
 from stellenspark.operators.overview import size_rank
 from stellenspark.operators.requests import (
     CONTRACT,
@@ -140,14 +141,9 @@ def side_facets(
             option("job_title", "right", "right_company", "company"),
         ]
     options = joined.select("request_id", F.inline(F.array_compact(F.array(*entries)))).distinct()
-    return options.select(
-        "request_id",
-        "facet",
-        "side",
-        "value",
-        F.col("value").alias("label"),
-        _code_point_rank(["request_id", "facet", "side"]).alias("sort_rank"),
-    )
+    offered = rows.select(F.explode(F.array(*values)).alias("value")).where("value is not null").distinct()
+    ranked = ranks(options, ["request_id", "facet", "side"], "value", offered, "sort_rank")
+    return ranked.select("request_id", "facet", "side", "value", F.col("value").alias("label"), "sort_rank")
 
 
 def side_facet(rows: DataFrame, requests: DataFrame, value: str) -> DataFrame:

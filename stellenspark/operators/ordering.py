@@ -13,18 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stellenspark.session import run_folder
+
 SAMPLED_PER_RANGE = 20
 
 
-def with_range(df: DataFrame, order: Sequence[str], n_ranges: int | None = None) -> DataFrame:
+def with_range(
+    df: DataFrame, order: Sequence[str], n_ranges: int | None = None, sampled: DataFrame | None = None
+) -> DataFrame:
     """`df` plus `__range`: the number of the range a row falls into, ascending in `order`.
 
     The borders are a short list taken from the rows with the smallest hashes, and the number is
     an expression over it, so a row gets the same range however often the plan computes it.
+    They come from `sampled` where it is given, such as the distinct values of `df`.
     """
     n = n_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     at = F.struct(*order)
-    sample = df.select(at.alias("__at")).orderBy(F.xxhash64("__at"), "__at").limit(n * SAMPLED_PER_RANGE)
+    sample = (df if sampled is None else sampled).select(at.alias("__at")).orderBy(F.xxhash64("__at"), "__at").limit(n * SAMPLED_PER_RANGE)
     borders = sample.agg(F.sort_array(F.collect_list("__at")).alias("__sorted")).select(
         F.filter("__sorted", lambda _, i: i % SAMPLED_PER_RANGE == SAMPLED_PER_RANGE - 1).alias("__borders")
     )
@@ -60,6 +65,33 @@ def positions(
     )
 
 
+def ranks(
+    df: DataFrame, groups: Sequence[str], value: str, values: DataFrame, col: str = "rank", n_ranges: int | None = None
+) -> DataFrame:
+    """`df` plus `col`: the 1-based place of `value` in its group, in which it must be unique.
+
+    `values` has the distinct values of all groups as its only column `value`. All groups share
+    their ranges, so a group with nearly every value is ranked by many tasks. The rows are
+    written with their ranges first, as sizes and places both read them. Group columns must not
+    be null.
+    """
+    folder = run_folder(df.sparkSession, "ranks")
+    ranged = with_range(df, [value], n_ranges, values)
+    ranged.write.parquet(folder)
+    rows = df.sparkSession.read.schema(ranged.schema).parquet(folder)
+    keys = [*groups, "__range"]
+    earlier = Window.partitionBy(*groups).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).select(
+        *keys, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset")
+    )
+    local = F.row_number().over(Window.partitionBy(*keys).orderBy(value))
+    return (
+        rows.withColumn("__local", local)
+        .join(offsets, keys)
+        .select(*df.columns, (F.col("__local") + F.col("__offset")).cast("int").alias(col))
+    )
+
+
 def running_count(
     df: DataFrame,
     order: Sequence[str],

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stellenspark.operators.ordering import positions, running_count
+from stellenspark.operators.ordering import positions, ranks, running_count
 from stellenspark.operators.quality import running_max_before
 
 
@@ -26,6 +26,18 @@ def test_positions_match_sorted_order(spark):
     assert got == {k: i for i, k in enumerate(sorted(r[0] for r in rows))}
 
 
+def test_ranks_match_sorted_groups_of_very_different_size(spark):
+    rnd = random.Random(4)
+    names = ["", "Ä", "z", "Zoo", "é", "日本"] + [f"firm {i}" for i in range(900)]
+    groups = {"all": names, "few": rnd.sample(names, 5), "one": ["z"]}
+    rows = [(g, v, 1) for g, values in groups.items() for v in values]
+    df = spark.createDataFrame(rows, "g string, v string, other int")
+    values = df.select("v").distinct()
+    got = {(r.g, r.v): r.place for r in ranks(df, ["g"], "v", values, "place", n_ranges=9).collect()}
+    assert got == {(g, v): i for g, values in groups.items() for i, v in enumerate(sorted(values), 1)}
+    assert ranks(df.where("g = 'none'"), ["g"], "v", values).count() == 0
+
+
 def test_running_count_matches_sequential(spark):
     rows = _made_up_rows(400, 2)
     df = spark.createDataFrame(rows, "k long, action string, day date")
