@@ -25,13 +25,32 @@ from stellenspark.session import run_folder
 
 END = np.uint64(0)
 LARGEST_DISCOUNTED = 5
-BLOCKS = "block long, docs array<long>, learn array<boolean>, sizes array<int>, words array<long>, tokens array<int>"
-COUNTS = "length int, span long, block long, start int, codes array<long>, counts array<int>"
-TOTALS = "length int, block long, places array<int>, totals array<long>, own array<boolean>, facts array<long>"
+BLOCKS = "block long, docs array<long>, learn array<boolean>, sizes array<int>, words binary, tokens binary"
+COUNTS = "length int, span long, block long, start int, codes binary, counts binary, asked binary"
+TOTALS = (
+    "length int, block long, start int, shared binary, totals array<long>, own array<boolean>, "
+    "asked array<boolean>, facts array<long>"
+)
 SCORED = (
     "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, "
     "context long, lost double, lower double, gaps array<struct<row: long, times: int>>"
 )
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def stored(rows: DataFrame, schema: str, path: str) -> DataFrame:
+    """`rows` written to `path` and read from there; what was shuffled for them is freed at once.
+
+    Every exchange here is about as large as the corpus, so keeping them all would fill the disks.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, None)
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        rows.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.unset(FREE_SHUFFLES) if before is None else conf.set(FREE_SHUFFLES, before)
+    return rows.sparkSession.read.schema(schema).parquet(path)
 
 
 class Discounts:
@@ -58,9 +77,39 @@ class Discounts:
 
 
 def longer_codes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """64-bit codes of sequences, from those of all but the last word and of the last word."""
+    """Codes of sequences, from those of all but the last word and of the last word.
+
+    They have 56 bits, followed by a zero byte, which takes no room when codes are packed.
+    """
     mixed = (contexts ^ np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + words
+    return ((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) + words) & ~np.uint64(255)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """The lowest bytes of all numbers, then the next ones, and so on: that way zeros adjoin and compress."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def unpacked(data: pa.BinaryScalar, kind: type) -> np.ndarray:
+    return np.frombuffer(data.as_py(), np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def packed_codes(codes: np.ndarray) -> bytes:
+    """Sorted codes as the steps between them, which are smaller."""
+    return packed(np.diff(codes, prepend=np.uint64(0)))
+
+
+def unpacked_codes(data: pa.BinaryScalar) -> np.ndarray:
+    return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
+
+
+def bits(flags: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Flags as bits, in parts that stop at `ends`."""
+    return pa.array([np.packbits(part).tobytes() for part in np.split(flags, ends[:-1])], pa.binary())
+
+
+def flags(data: pa.BinaryScalar, size: int | None = None) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(data.as_py(), np.uint8), count=size).astype(bool)
 
 
 def flat(rows: pa.Table, name: str) -> np.ndarray:
@@ -73,11 +122,14 @@ class Sequences:
 
     `of` has the sequence that ends at each token, -1 where the text has too few words before it.
     `context` and `shorter` are the sequences without their last and without their first word.
+    `asked` has those in texts that the model doesn't learn from: only there, a token can be unseen.
     """
 
     def __init__(self, codes: np.ndarray, of: np.ndarray, learn: np.ndarray, context=None, shorter=None):
         self.codes, self.of, self.context, self.shorter = codes, of, context, shorter
         self.counts = np.bincount(of[learn & (of >= 0)], minlength=len(codes))
+        self.asked = np.zeros(len(codes), bool)
+        self.asked[of[~learn & (of >= 0)]] = True
 
 
 class Block:
@@ -88,7 +140,7 @@ class Block:
 
     def __init__(self, row: pa.Table, order: int):
         self.docs, self.sizes = pc.list_flatten(row["docs"]), flat(row, "sizes").astype(np.int64)
-        words, tokens = flat(row, "words").view(np.uint64), flat(row, "tokens").astype(np.int64)
+        words, tokens = unpacked_codes(row["words"][0]), unpacked(row["tokens"][0], np.int32).astype(np.int64)
         self.text = np.repeat(np.arange(len(self.sizes)), self.sizes)
         learn = flat(row, "learn").astype(bool)[self.text]
         self.sequences = [Sequences(words, tokens, learn)]
@@ -117,8 +169,8 @@ def to_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
             "docs": pa.array([docs], pa.list_(pa.int64())),
             "learn": pa.array([learn], pa.list_(pa.bool_())),
             "sizes": pa.array([[len(p) for p in parts]], pa.list_(pa.int32())),
-            "words": pa.array([words.view(np.int64)], pa.list_(pa.int64())),
-            "tokens": pa.array([tokens.astype(np.int32)], pa.list_(pa.int32())),
+            "words": pa.array([packed_codes(words)], pa.binary()),
+            "tokens": pa.array([packed(tokens.astype(np.int32))], pa.binary()),
         }
         return pa.RecordBatch.from_pydict(row)
 
@@ -147,15 +199,16 @@ def block_counts(batches: Iterator[pa.RecordBatch], spans: int, order: int) -> I
             codes, counts = found.codes[places], found.counts[places].astype(np.int32)
             span = (((codes >> np.uint64(32)) * np.uint64(spans)) >> np.uint64(32)).astype(np.int64)
             starts = np.flatnonzero(np.diff(span, prepend=-1))
-            ends = pa.array(np.append(starts, len(codes)).astype(np.int32))
+            ends = np.append(starts[1:], len(codes))
             yield pa.RecordBatch.from_pydict(
                 {
                     "length": pa.array(np.full(len(starts), length, np.int32)),
                     "span": pa.array(span[starts]),
                     "block": pa.array(np.full(len(starts), row["block"][0].as_py())),
                     "start": pa.array(starts.astype(np.int32)),
-                    "codes": pa.ListArray.from_arrays(ends, pa.array(codes.view(np.int64))),
-                    "counts": pa.ListArray.from_arrays(ends, pa.array(counts)),
+                    "codes": pa.array([packed_codes(codes[a:b]) for a, b in zip(starts, ends)], pa.binary()),
+                    "counts": pa.array([packed(counts[a:b]) for a, b in zip(starts, ends)], pa.binary()),
+                    "asked": bits(found.asked[places], ends),
                 }
             )
 
@@ -163,23 +216,29 @@ def block_counts(batches: Iterator[pa.RecordBatch], spans: int, order: int) -> I
 def add_up(rows: pa.Table) -> pa.Table:
     """Rows of `TOTALS` from all rows of `COUNTS` of one range.
 
-    Each block gets the totals of those of its items that other blocks hold too, with their places
-    among its sorted codes; the first block with an item owns it. One more row has `facts`: how many items have count 0, 1, ... up to
-    `LARGEST_DISCOUNTED` + 1 and more than that, and the sum of all counts.
+    Each block gets the totals of those of its items that other blocks hold too. `shared` has a bit
+    for each of its items, which says whether it is one of them. The first block with an item owns it.
+    One more row has `facts`: how many items have count 0, 1, ... up to `LARGEST_DISCOUNTED` + 1 and
+    more than that, and the sum of all counts.
     """
     rows = rows.sort_by("block")
-    codes, counts, sizes = flat(rows, "codes"), flat(rows, "counts"), pc.list_value_length(rows["codes"]).to_numpy()
+    codes = np.concatenate([unpacked_codes(data) for data in rows["codes"]])
+    counts = np.concatenate([unpacked(data, np.int32) for data in rows["counts"]])
+    sizes = pc.binary_length(rows["counts"]).to_numpy() // counts.itemsize
     order = np.argsort(codes, kind="stable")
     firsts = np.flatnonzero(np.r_[True, np.diff(codes[order]) != 0])
     sums, holders = np.add.reduceat(counts[order], firsts, dtype=np.int64), np.diff(firsts, append=len(codes))
+    asked = np.concatenate([flags(data, size) for data, size in zip(rows["asked"], sizes)])
+    asked[order] = np.repeat(np.logical_or.reduceat(asked[order], firsts), holders)
     totals, shared, own = np.empty(len(codes), np.int64), np.empty(len(codes), bool), np.zeros(len(codes), bool)
     totals[order], shared[order], own[order[firsts]] = np.repeat(sums, holders), np.repeat(holders > 1, holders), True
-    ends = pa.array(np.r_[0, np.cumsum(shared)[np.cumsum(sizes) - 1]].astype(np.int32))
-    begins = rows["start"].to_numpy() - np.cumsum(sizes) + sizes
-    places = (np.arange(len(codes)) + np.repeat(begins, sizes)).astype(np.int32)
-    lists = {"places": places, "totals": totals, "own": own}
-    back = {"length": rows["length"], "block": rows["block"]} | {
-        name: pa.ListArray.from_arrays(ends, pa.array(values[shared])) for name, values in lists.items()
+    ends = np.cumsum(sizes)
+    lists = pa.array(np.r_[0, np.cumsum(shared)[ends - 1]].astype(np.int32))
+    back = {name: rows[name] for name in ("length", "block", "start")} | {
+        "shared": bits(shared, ends),
+        "totals": pa.ListArray.from_arrays(lists, pa.array(totals[shared])),
+        "own": pa.ListArray.from_arrays(lists, pa.array(own[shared])),
+        "asked": pa.ListArray.from_arrays(lists, pa.array(asked[shared])),
     }
     most = LARGEST_DISCOUNTED + 2
     facts = np.append(np.bincount(np.minimum(sums, most), minlength=most + 1), sums.sum())
@@ -199,17 +258,13 @@ def log_probabilities(docs: DataFrame, block_tokens: int = 500_000, order: int =
     without an id and repeated rows are scored like any other. If there is nothing to learn
     from, every token is unknown and has probability one.
     """
-    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "backoff")
-    docs.select(F.col("doc_id").cast("long"), "text", "learn").mapInArrow(
-        lambda batches: to_blocks(batches, block_tokens), BLOCKS
-    ).write.parquet(f"{folder}/blocks")
-    blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/blocks")
+    folder = run_folder(docs.sparkSession, "backoff")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", "learn")
+    blocks = stored(texts.mapInArrow(lambda batches: to_blocks(batches, block_tokens), BLOCKS), BLOCKS, f"{folder}/blocks")
 
     spans = max(1, blocks.count() * block_tokens // range_tokens)
-    blocks.mapInArrow(lambda batches: block_counts(batches, spans, order), COUNTS).groupBy("length", "span").applyInArrow(
-        add_up, TOTALS
-    ).write.parquet(f"{folder}/totals")
-    totals = spark.read.schema(TOTALS).parquet(f"{folder}/totals")
+    counts = blocks.mapInArrow(lambda batches: block_counts(batches, spans, order), COUNTS)
+    totals = stored(counts.groupBy("length", "span").applyInArrow(add_up, TOTALS), TOTALS, f"{folder}/totals")
     shared = totals.where("block is not null").drop("facts")
     sums = [F.sum(F.col("facts")[i]) for i in range(LARGEST_DISCOUNTED + 4)]
     facts = {row[0]: np.array(row[1:]) for row in totals.where("facts is not null").groupBy("length").agg(*sums).collect()}
@@ -224,20 +279,21 @@ def log_probabilities(docs: DataFrame, block_tokens: int = 500_000, order: int =
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         return score_block(left, right, discounts, n_words, n_tokens, unknown)
 
-    blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, SCORED).write.parquet(f"{folder}/scored")
-    scored = spark.read.schema(SCORED).parquet(f"{folder}/scored")
+    scored = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, SCORED)
+    scored = stored(scored, SCORED, f"{folder}/scored")
     return add_backoff(scored).select(
         "doc_id", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 
 def totals(found: Sequences, shared: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts over all blocks, whether this block answers for the item, and whether others hold it."""
+    """Counts over all blocks, whether this block answers for the item, and whether other blocks need what it knows."""
     counts, own, order = found.counts.copy(), np.ones(len(found.codes), bool), np.argsort(found.codes)
-    at = order[flat(shared, "places")]
+    places = [start.as_py() + np.flatnonzero(flags(data)) for start, data in zip(shared["start"], shared["shared"])]
+    at = order[np.concatenate([np.zeros(0, np.int64), *places])]
     counts[at], own[at] = flat(shared, "totals"), flat(shared, "own")
     elsewhere = np.zeros(len(own), bool)
-    elsewhere[at] = True
+    elsewhere[at] = flat(shared, "asked")
     return counts, own, elsewhere
 
 
