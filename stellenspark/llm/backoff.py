@@ -12,7 +12,8 @@ for each range of their codes. A range holds about as many items as a few blocks
 sequence adds one entry per block to it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,10 @@ END = np.uint64(0)
 LARGEST_DISCOUNTED = 5
 BLOCKS = "block long, docs array<long>, learn array<boolean>, sizes array<int>, words binary, tokens binary"
 COUNTS = "length int, span long, block long, start int, codes binary, counts binary, asked binary"
-TOTALS = (
-    "length int, block long, start int, shared binary, totals array<long>, own array<boolean>, "
-    "asked array<boolean>, facts array<long>"
-)
+TOTALS = "length int, block long, start int, shared binary, totals binary, own binary, asked binary, facts array<long>"
 SCORED = (
     "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, "
-    "context long, lost double, lower double, gaps array<struct<row: long, times: int>>"
+    "span long, contexts binary, lost binary, lower binary, gaps binary, rows binary, times binary"
 )
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -103,15 +101,31 @@ def unpacked_codes(data: pa.BinaryScalar) -> np.ndarray:
     return np.cumsum(unpacked(data, np.uint64), dtype=np.uint64)
 
 
-def bits(flags: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Flags as bits, in parts that stop at `ends`."""
-    return pa.array([np.packbits(part).tobytes() for part in np.split(flags, ends[:-1])], pa.binary())
+def packed_flags(flags: np.ndarray) -> bytes:
+    return np.packbits(flags).tobytes()
 
 
-def flags(data: pa.BinaryScalar, size: int | None = None) -> np.ndarray:
+def unpacked_flags(data: pa.BinaryScalar, size: int | None = None) -> np.ndarray:
     return np.unpackbits(np.frombuffer(data.as_py(), np.uint8), count=size).astype(bool)
 
 
+def pieces(pack: Callable, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Values packed in parts of their own, from each of `starts` to its end."""
+    return pa.array([pack(values[a:b]) for a, b in zip(starts, ends)], pa.binary())
+
+
+def joined(unpack: Callable, column: pa.ChunkedArray, *more) -> np.ndarray:
+    """The values of all parts in a column."""
+    return np.concatenate([unpack(*part) for part in zip(column, *more)])
+
+
+def ranges(codes: np.ndarray, spans: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of `spans` equally wide ranges hold some of the sorted codes, and where these start and end."""
+    span = (((codes >> np.uint64(32)) * np.uint64(spans)) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(span, prepend=-1))
+    return span[starts], starts, np.append(starts, len(codes))[1:]
+
+
 def flat(rows: pa.Table, name: str) -> np.ndarray:
     """The values of all lists in a column."""
     return pc.list_flatten(rows[name]).to_numpy()
@@ -197,18 +211,16 @@ def block_counts(batches: Iterator[pa.RecordBatch], spans: int, order: int) -> I
         for length, found in enumerate(Block(row, order).sequences, 1):
             places = np.argsort(found.codes)
             codes, counts = found.codes[places], found.counts[places].astype(np.int32)
-            span = (((codes >> np.uint64(32)) * np.uint64(spans)) >> np.uint64(32)).astype(np.int64)
-            starts = np.flatnonzero(np.diff(span, prepend=-1))
-            ends = np.append(starts[1:], len(codes))
+            span, starts, ends = ranges(codes, spans)
             yield pa.RecordBatch.from_pydict(
                 {
-                    "length": pa.array(np.full(len(starts), length, np.int32)),
-                    "span": pa.array(span[starts]),
-                    "block": pa.array(np.full(len(starts), row["block"][0].as_py())),
+                    "length": pa.array(np.full(len(span), length, np.int32)),
+                    "span": pa.array(span),
+                    "block": pa.array(np.full(len(span), row["block"][0].as_py())),
                     "start": pa.array(starts.astype(np.int32)),
-                    "codes": pa.array([packed_codes(codes[a:b]) for a, b in zip(starts, ends)], pa.binary()),
-                    "counts": pa.array([packed(counts[a:b]) for a, b in zip(starts, ends)], pa.binary()),
-                    "asked": bits(found.asked[places], ends),
+                    "codes": pieces(packed_codes, codes, starts, ends),
+                    "counts": pieces(packed, counts, starts, ends),
+                    "asked": pieces(packed_flags, found.asked[places], starts, ends),
                 }
             )
 
@@ -222,23 +234,23 @@ def add_up(rows: pa.Table) -> pa.Table:
     more than that, and the sum of all counts.
     """
     rows = rows.sort_by("block")
-    codes = np.concatenate([unpacked_codes(data) for data in rows["codes"]])
-    counts = np.concatenate([unpacked(data, np.int32) for data in rows["counts"]])
+    codes, counts = joined(unpacked_codes, rows["codes"]), joined(unpacked, rows["counts"], repeat(np.int32))
     sizes = pc.binary_length(rows["counts"]).to_numpy() // counts.itemsize
     order = np.argsort(codes, kind="stable")
     firsts = np.flatnonzero(np.r_[True, np.diff(codes[order]) != 0])
     sums, holders = np.add.reduceat(counts[order], firsts, dtype=np.int64), np.diff(firsts, append=len(codes))
-    asked = np.concatenate([flags(data, size) for data, size in zip(rows["asked"], sizes)])
+    asked = joined(unpacked_flags, rows["asked"], sizes)
     asked[order] = np.repeat(np.logical_or.reduceat(asked[order], firsts), holders)
     totals, shared, own = np.empty(len(codes), np.int64), np.empty(len(codes), bool), np.zeros(len(codes), bool)
     totals[order], shared[order], own[order[firsts]] = np.repeat(sums, holders), np.repeat(holders > 1, holders), True
     ends = np.cumsum(sizes)
-    lists = pa.array(np.r_[0, np.cumsum(shared)[ends - 1]].astype(np.int32))
+    upto = np.cumsum(shared)[ends - 1]
+    lists = np.r_[0, upto[:-1]], upto
     back = {name: rows[name] for name in ("length", "block", "start")} | {
-        "shared": bits(shared, ends),
-        "totals": pa.ListArray.from_arrays(lists, pa.array(totals[shared])),
-        "own": pa.ListArray.from_arrays(lists, pa.array(own[shared])),
-        "asked": pa.ListArray.from_arrays(lists, pa.array(asked[shared])),
+        "shared": pieces(packed_flags, shared, ends - sizes, ends),
+        "totals": pieces(packed, totals[shared], *lists),
+        "own": pieces(packed_flags, own[shared], *lists),
+        "asked": pieces(packed_flags, asked[shared], *lists),
     }
     most = LARGEST_DISCOUNTED + 2
     facts = np.append(np.bincount(np.minimum(sums, most), minlength=most + 1), sums.sum())
@@ -277,7 +289,7 @@ def log_probabilities(docs: DataFrame, block_tokens: int = 500_000, order: int =
     unknown = float(lost / n_tokens) if n_tokens else 1.0
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        return score_block(left, right, discounts, n_words, n_tokens, unknown)
+        return score_block(left, right, discounts, n_words, n_tokens, unknown, spans)
 
     scored = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, SCORED)
     scored = stored(scored, SCORED, f"{folder}/scored")
@@ -289,22 +301,25 @@ def log_probabilities(docs: DataFrame, block_tokens: int = 500_000, order: int =
 def totals(found: Sequences, shared: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Counts over all blocks, whether this block answers for the item, and whether other blocks need what it knows."""
     counts, own, order = found.counts.copy(), np.ones(len(found.codes), bool), np.argsort(found.codes)
-    places = [start.as_py() + np.flatnonzero(flags(data)) for start, data in zip(shared["start"], shared["shared"])]
-    at = order[np.concatenate([np.zeros(0, np.int64), *places])]
-    counts[at], own[at] = flat(shared, "totals"), flat(shared, "own")
     elsewhere = np.zeros(len(own), bool)
-    elsewhere[at] = flat(shared, "asked")
+    if shared.num_rows:
+        places = [start.as_py() + np.flatnonzero(unpacked_flags(part)) for start, part in zip(shared["start"], shared["shared"])]
+        at, sizes = order[np.concatenate(places)], [len(p) for p in places]
+        counts[at] = joined(unpacked, shared["totals"], repeat(np.int64))
+        own[at] = joined(unpacked_flags, shared["own"], sizes)
+        elsewhere[at] = joined(unpacked_flags, shared["asked"], sizes)
     return counts, own, elsewhere
 
 
 def score_block(
-    left: pa.Table, right: pa.Table, discounts: list[Discounts], n_words: int, n_tokens: int, unknown: float
+    left: pa.Table, right: pa.Table, discounts: list[Discounts], n_words: int, n_tokens: int, unknown: float, spans: int
 ) -> pa.Table:
     """Rows of `SCORED`: texts with all but some backoff weights, and contexts with what these need.
 
-    A context's row has the probability that sequences after it lost, the probabilities in the
-    shorter context of what was seen after it, and how often each text backs off after it. The
-    weight of a context that no other block holds is added here.
+    For a context, that is the probability that sequences after it lost, the probabilities in the
+    shorter context of what was seen after it, and how often each text backs off after it. Contexts
+    travel like counts, in a row for each range of codes. The weight of a context that no other
+    block holds is added here.
     """
     block, length = Block(left, len(discounts)), right["length"].to_numpy()
     words, n_texts = block.sequences[0], len(block.sizes)
@@ -341,20 +356,44 @@ def score_block(
         here = ~elsewhere[after]
         added += np.bincount(text[here], (weights[after] * times)[here], n_texts)
         after, text, times = after[~here], text[~here], times[~here]
-        ends = np.searchsorted(after, np.arange(size + 1)).astype(np.int32)
-        rows = pa.StructArray.from_arrays([pa.array(first + text), pa.array(times.astype(np.int32))], ["row", "times"])
-        columns = {"context": shorter.codes.view(np.int64), "lost": lost, "lower": lower, "gaps": pa.ListArray.from_arrays(ends, rows)}
-        contexts.append(pa.table(columns).filter(pa.array(elsewhere & ((lost > 0) | (np.diff(ends) > 0)))))
+        sizes = np.bincount(after, minlength=size)
+        sent = np.flatnonzero(elsewhere & ((lost > 0) | (sizes > 0)))
+        sent = sent[np.argsort(shorter.codes[sent])]
+        place = np.empty(size, np.int64)
+        place[sent] = np.arange(len(sent))
+        by_code = np.argsort(place[after], kind="stable")
+        span, *cut = ranges(shorter.codes[sent], spans)
+        upto = np.r_[0, np.cumsum(sizes[sent])]
+        gap_cut = upto[cut[0]], upto[cut[1]]
+        columns = {
+            "span": span,
+            "contexts": pieces(packed_codes, shorter.codes[sent], *cut),
+            "lost": pieces(packed, lost[sent].astype(np.float32), *cut),
+            "lower": pieces(packed, lower[sent], *cut),
+            "gaps": pieces(packed, sizes[sent].astype(np.int32), *cut),
+            "rows": pieces(packed, first + text[by_code], *gap_cut),
+            "times": pieces(packed, times[by_code].astype(np.int32), *gap_cut),
+        }
+        contexts.append(pa.table(columns))
         known, elsewhere = counts, held
     return pa.concat_tables([pa.table(texts | {"score": per_text(logs) + added}), *contexts], promote_options="default")
 
 
+def weigh_gaps(rows: pa.Table) -> pa.Table:
+    """(row, added): what the backoff weights of all contexts in a range of codes add to the texts."""
+    _, context = np.unique(joined(unpacked_codes, rows["contexts"]), return_inverse=True)
+    lost = np.bincount(context, joined(unpacked, rows["lost"], repeat(np.float32)))
+    lower = np.bincount(context, joined(unpacked, rows["lower"], repeat(np.float64)))
+    weights = np.where(lost > 0, np.log10(np.maximum(lost, 1e-300) / np.maximum(1 - lower, 1e-12)), 0)
+    after = np.repeat(context, joined(unpacked, rows["gaps"], repeat(np.int32)))
+    texts, text = np.unique(joined(unpacked, rows["rows"], repeat(np.int64)), return_inverse=True)
+    times = joined(unpacked, rows["times"], repeat(np.int32))
+    return pa.table({"row": texts, "added": np.bincount(text, weights[after] * times, len(texts)).astype(float)})
+
+
 def add_backoff(scored: DataFrame) -> DataFrame:
     """The texts among rows of `SCORED`, with the backoff weights of their contexts in `score`."""
-    contexts = scored.where("context is not null")
-    left_over = F.greatest(1 - F.sum("lower"), F.lit(1e-12))
-    weights = contexts.groupBy("context").agg((F.sum("lost") / left_over).alias("weight")).where("weight > 0")
-    gaps = contexts.where(F.size("gaps") > 0).select("context", "gaps").join(weights, "context")
-    added = gaps.select(F.log10("weight").alias("log"), F.inline("gaps")).groupBy("row").agg(F.sum(F.col("log") * F.col("times")).alias("added"))
-    texts = scored.where("context is null").join(added, "row", "left")
+    contexts = scored.where("span is not null").select("span", "contexts", "lost", "lower", "gaps", "rows", "times")
+    added = contexts.groupBy("span").applyInArrow(weigh_gaps, "row long, added double").groupBy("row").agg(F.sum("added").alias("added"))
+    texts = scored.where("span is null").join(added, "row", "left")
     return texts.withColumn("score", F.col("score") + F.coalesce("added", F.lit(0.0)))
