@@ -19,13 +19,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stellenspark.llm.words import Codes, plain_words
 from stellenspark.session import run_folder
 
 END = np.uint64(0)
 LARGEST_DISCOUNTED = 5
+PORTIONS = 4
 BLOCKS = "block long, docs array<long>, learn array<boolean>, sizes array<int>, words binary, tokens binary"
 COUNTS = "length int, span long, block long, start int, codes binary, counts binary, asked binary"
 TOTALS = "length int, block long, start int, shared binary, totals binary, own binary, asked binary, facts array<long>"
@@ -37,7 +38,7 @@ FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(rows: DataFrame, schema: str, path: str) -> DataFrame:
-    """`rows` written to `path` and read from there; what was shuffled for them is freed at once.
+    """`rows` added to the table at `path`, and that table; what was shuffled for them is freed at once.
 
     Every exchange here is about as large as the corpus, so keeping them all would fill the disks.
     """
@@ -45,7 +46,7 @@ def stored(rows: DataFrame, schema: str, path: str) -> DataFrame:
     before = conf.get(FREE_SHUFFLES, None)
     conf.set(FREE_SHUFFLES, "true")
     try:
-        rows.write.option("compression", "zstd").parquet(path)
+        rows.write.mode("append").option("compression", "zstd").parquet(path)
     finally:
         conf.unset(FREE_SHUFFLES) if before is None else conf.set(FREE_SHUFFLES, before)
     return rows.sparkSession.read.schema(schema).parquet(path)
@@ -74,6 +75,12 @@ class Discounts:
         return np.where(counts > LARGEST_DISCOUNTED, counts - 0.5, small)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a table that this run wrote and needs no more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def longer_codes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Codes of sequences, from those of all but the last word and of the last word.
 
@@ -131,6 +138,19 @@ def flat(rows: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(rows[name]).to_numpy()
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, a place of each, and which one stands at every place.
+
+    Unlike numpy's own function it names any place, not the first, which allows a faster sort.
+    """
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.r_[True, ordered[1:] != ordered[:-1]][: len(values)]
+    found = np.empty(len(values), np.int64)
+    found[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], found
+
+
 class Sequences:
     """The distinct sequences of one length in a block.
 
@@ -162,11 +182,11 @@ class Block:
         for _ in range(1, order):
             last = self.sequences[-1]
             at = np.flatnonzero(before >= 0)
-            pairs, first, found = np.unique(before[at] * len(words) + tokens[at], return_index=True, return_inverse=True)
+            pairs, some, found = distinct(before[at] * len(words) + tokens[at])
             of, context = np.full(len(tokens), -1), pairs // len(words)
             of[at] = found
             codes = longer_codes(last.codes[context], words[pairs % len(words)])
-            self.sequences.append(Sequences(codes, of, learn, context, last.of[at[first]]))
+            self.sequences.append(Sequences(codes, of, learn, context, last.of[at[some]]))
             before = np.r_[-1, of[:-1]]
             before[np.r_[0, np.cumsum(self.sizes)[:-1]]] = -1
 
@@ -291,8 +311,11 @@ def log_probabilities(docs: DataFrame, block_tokens: int = 500_000, order: int =
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         return score_block(left, right, discounts, n_words, n_tokens, unknown, spans)
 
-    scored = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(score, SCORED)
-    scored = stored(scored, SCORED, f"{folder}/scored")
+    for portion in range(PORTIONS):  # so that only a part of the blocks is shuffled at a time
+        left, right = (rows.where(F.pmod(F.xxhash64("block"), F.lit(PORTIONS)) == portion).groupBy("block") for rows in (blocks, shared))
+        scored = stored(left.cogroup(right).applyInArrow(score, SCORED), SCORED, f"{folder}/scored")
+    for used in ("blocks", "totals"):
+        remove(docs.sparkSession, f"{folder}/{used}")
     return add_backoff(scored).select(
         "doc_id", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
@@ -369,7 +392,7 @@ def score_block(
             "span": span,
             "contexts": pieces(packed_codes, shorter.codes[sent], *cut),
             "lost": pieces(packed, lost[sent].astype(np.float32), *cut),
-            "lower": pieces(packed, lower[sent], *cut),
+            "lower": pieces(packed, lower[sent].astype(np.float32), *cut),
             "gaps": pieces(packed, sizes[sent].astype(np.int32), *cut),
             "rows": pieces(packed, first + text[by_code], *gap_cut),
             "times": pieces(packed, times[by_code].astype(np.int32), *gap_cut),
@@ -381,12 +404,12 @@ def score_block(
 
 def weigh_gaps(rows: pa.Table) -> pa.Table:
     """(row, added): what the backoff weights of all contexts in a range of codes add to the texts."""
-    _, context = np.unique(joined(unpacked_codes, rows["contexts"]), return_inverse=True)
+    context = distinct(joined(unpacked_codes, rows["contexts"]))[2]
     lost = np.bincount(context, joined(unpacked, rows["lost"], repeat(np.float32)))
-    lower = np.bincount(context, joined(unpacked, rows["lower"], repeat(np.float64)))
+    lower = np.bincount(context, joined(unpacked, rows["lower"], repeat(np.float32)))
     weights = np.where(lost > 0, np.log10(np.maximum(lost, 1e-300) / np.maximum(1 - lower, 1e-12)), 0)
     after = np.repeat(context, joined(unpacked, rows["gaps"], repeat(np.int32)))
-    texts, text = np.unique(joined(unpacked, rows["rows"], repeat(np.int64)), return_inverse=True)
+    texts, _, text = distinct(joined(unpacked, rows["rows"], repeat(np.int64)))
     times = joined(unpacked, rows["times"], repeat(np.int32))
     return pa.table({"row": texts, "added": np.bincount(text, weights[after] * times, len(texts)).astype(float)})
 
