@@ -13,6 +13,7 @@ sequence adds one entry per block to it.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import repeat
 
 import numpy as np
@@ -27,6 +28,8 @@ from stellenspark.session import run_folder
 END = np.uint64(0)
 LARGEST_DISCOUNTED = 5
 PORTIONS = 4
+TEXT_BITS = 22
+MOST_TEXTS = 1 << TEXT_BITS  # in a block; a text's row is its block times this, plus its place there
 BLOCKS = "block long, docs array<long>, learn array<boolean>, sizes array<int>, words binary, tokens binary"
 COUNTS = "length int, span long, block long, start int, codes binary, counts binary, asked binary"
 TOTALS = "length int, block long, start int, shared binary, totals binary, own binary, asked binary, facts array<long>"
@@ -34,6 +37,7 @@ SCORED = (
     "doc_id long, row long, n_tokens long, n_known long, base_score double, score double, "
     "span long, contexts binary, lost binary, lower binary, gaps binary, rows binary, times binary"
 )
+ADDED = "block long, rows binary, added binary"
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -222,27 +226,27 @@ def to_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield block()
 
 
-def block_counts(batches: Iterator[pa.RecordBatch], spans: int, order: int) -> Iterator[pa.RecordBatch]:
-    """Rows of `COUNTS`: a block's distinct sequences with their counts in texts to learn from.
+def block_counts(batches: Iterator[pa.RecordBatch], spans: int, length: int) -> Iterator[pa.RecordBatch]:
+    """Rows of `COUNTS`: a block's distinct sequences of `length` words with their counts in texts to learn from.
 
     The codes are cut into `spans` ranges of equal width, each with a row for what falls into it.
     """
     for row in (pa.Table.from_batches([b.slice(i, 1)]) for b in batches for i in range(b.num_rows)):
-        for length, found in enumerate(Block(row, order).sequences, 1):
-            places = np.argsort(found.codes)
-            codes, counts = found.codes[places], found.counts[places].astype(np.int32)
-            span, starts, ends = ranges(codes, spans)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "length": pa.array(np.full(len(span), length, np.int32)),
-                    "span": pa.array(span),
-                    "block": pa.array(np.full(len(span), row["block"][0].as_py())),
-                    "start": pa.array(starts.astype(np.int32)),
-                    "codes": pieces(packed_codes, codes, starts, ends),
-                    "counts": pieces(packed, counts, starts, ends),
-                    "asked": pieces(packed_flags, found.asked[places], starts, ends),
-                }
-            )
+        found = Block(row, length).sequences[-1]
+        places = np.argsort(found.codes)
+        codes, counts = found.codes[places], found.counts[places].astype(np.int32)
+        span, starts, ends = ranges(codes, spans)
+        yield pa.RecordBatch.from_pydict(
+            {
+                "length": pa.array(np.full(len(span), length, np.int32)),
+                "span": pa.array(span),
+                "block": pa.array(np.full(len(span), row["block"][0].as_py())),
+                "start": pa.array(starts.astype(np.int32)),
+                "codes": pieces(packed_codes, codes, starts, ends),
+                "counts": pieces(packed, counts, starts, ends),
+                "asked": pieces(packed_flags, found.asked[places], starts, ends),
+            }
+        )
 
 
 def add_up(rows: pa.Table) -> pa.Table:
@@ -295,8 +299,9 @@ def log_probabilities(docs: DataFrame, block_tokens: int = 500_000, order: int =
     blocks = stored(texts.mapInArrow(lambda batches: to_blocks(batches, block_tokens), BLOCKS), BLOCKS, f"{folder}/blocks")
 
     spans = max(1, blocks.count() * block_tokens // range_tokens)
-    counts = blocks.mapInArrow(lambda batches: block_counts(batches, spans, order), COUNTS)
-    totals = stored(counts.groupBy("length", "span").applyInArrow(add_up, TOTALS), TOTALS, f"{folder}/totals")
+    for length in range(1, order + 1):
+        counts = blocks.mapInArrow(partial(block_counts, spans=spans, length=length), COUNTS)
+        totals = stored(counts.groupBy("span").applyInArrow(add_up, TOTALS), TOTALS, f"{folder}/totals")
     shared = totals.where("block is not null").drop("facts")
     sums = [F.sum(F.col("facts")[i]) for i in range(LARGEST_DISCOUNTED + 4)]
     facts = {row[0]: np.array(row[1:]) for row in totals.where("facts is not null").groupBy("length").agg(*sums).collect()}
@@ -354,7 +359,7 @@ def score_block(
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.bincount(block.text, values, n_texts)
 
-    first = left["block"][0].as_py() << 22
+    first = left["block"][0].as_py() * MOST_TEXTS
     texts = {
         "doc_id": block.docs,
         "row": first + np.arange(n_texts),
@@ -403,7 +408,7 @@ def score_block(
 
 
 def weigh_gaps(rows: pa.Table) -> pa.Table:
-    """(row, added): what the backoff weights of all contexts in a range of codes add to the texts."""
+    """Rows of `ADDED`: what the backoff weights of all contexts in a range of codes add to each block's texts."""
     context = distinct(joined(unpacked_codes, rows["contexts"]))[2]
     lost = np.bincount(context, joined(unpacked, rows["lost"], repeat(np.float32)))
     lower = np.bincount(context, joined(unpacked, rows["lower"], repeat(np.float32)))
@@ -411,12 +416,30 @@ def weigh_gaps(rows: pa.Table) -> pa.Table:
     after = np.repeat(context, joined(unpacked, rows["gaps"], repeat(np.int32)))
     texts, _, text = distinct(joined(unpacked, rows["rows"], repeat(np.int64)))
     times = joined(unpacked, rows["times"], repeat(np.int32))
-    return pa.table({"row": texts, "added": np.bincount(text, weights[after] * times, len(texts)).astype(float)})
+    added = np.bincount(text, weights[after] * times, len(texts)).astype(float)
+    block = texts // MOST_TEXTS
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    cut = starts, np.append(starts, len(texts))[1:]
+    return pa.table({"block": block[starts], "rows": pieces(packed, texts, *cut), "added": pieces(packed, added, *cut)})
+
+
+def add_weights(texts: pa.Table, added: pa.Table) -> pa.Table:
+    """A block's texts with all that was added to them in `score`."""
+    scores = texts["score"].to_numpy()
+    if added.num_rows:
+        places = joined(unpacked, added["rows"], repeat(np.int64)) % MOST_TEXTS
+        sums = np.bincount(places, joined(unpacked, added["added"], repeat(np.float64)), MOST_TEXTS)
+        scores = scores + sums[texts["row"].to_numpy() % MOST_TEXTS]
+    return texts.select(["doc_id", "n_tokens", "n_known", "base_score"]).append_column("score", pa.array(scores))
 
 
 def add_backoff(scored: DataFrame) -> DataFrame:
     """The texts among rows of `SCORED`, with the backoff weights of their contexts in `score`."""
     contexts = scored.where("span is not null").select("span", "contexts", "lost", "lower", "gaps", "rows", "times")
-    added = contexts.groupBy("span").applyInArrow(weigh_gaps, "row long, added double").groupBy("row").agg(F.sum("added").alias("added"))
-    texts = scored.where("span is null").join(added, "row", "left")
-    return texts.withColumn("score", F.col("score") + F.coalesce("added", F.lit(0.0)))
+    added = contexts.groupBy("span").applyInArrow(weigh_gaps, ADDED)
+    texts = scored.where("span is null").select(
+        F.shiftright("row", TEXT_BITS).alias("block"), "row", "doc_id", "n_tokens", "n_known", "base_score", "score"
+    )
+    return texts.groupBy("block").cogroup(added.groupBy("block")).applyInArrow(
+        add_weights, "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    )
