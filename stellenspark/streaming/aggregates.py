@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stellenspark.functions.dates import posting_day
-from stellenspark.operators.benefits import offered_count, shares_from_sums
+from stellenspark.operators.benefits import offered_mask, shares_from_sums
 from stellenspark.operators.nationwide import counts_by_expanded_state
 from stellenspark.schema import BENEFITS
 from stellenspark.sources.postings import raw_schema_for
@@ -100,46 +100,38 @@ def run_kpis(spark: SparkSession, source: Source, root: str) -> DataFrame:
     changes = first_row_changes(
         raw_stream(spark, source), ["posting_id"], ["job_title", "company"]
     )
-    titles_root, companies_root, postings_root = (f"{root}/{n}" for n in ("titles", "companies", "postings"))
+    out = f"{root}/kpis"
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-
-        def prev(r: str) -> DataFrame | None:
-            return tables.read_latest(spark, r, before=batch_id)
-
-        t = batch.where(F.col("job_title").isNotNull()).groupBy(F.col("job_title").alias("value")).agg(
-            F.sum("sign").cast("long").alias("n")
-        )
-        c = batch.where(F.col("company").isNotNull()).groupBy(F.col("company").alias("value")).agg(
-            F.sum("sign").cast("long").alias("n")
+        counted = F.array(
+            F.struct(F.lit("posting").alias("kind"), F.lit("all").alias("value")),
+            F.struct(F.lit("title").alias("kind"), F.col("job_title").alias("value")),
+            F.struct(F.lit("company").alias("kind"), F.col("company").alias("value")),
         )
-        p = batch.agg(F.coalesce(F.sum("sign"), F.lit(0)).cast("long").alias("n")).select(
-            F.lit("all").alias("value"), "n"
+        delta = (
+            batch.select("sign", F.inline(counted))
+            .where(F.col("value").isNotNull())
+            .groupBy("kind", "value")
+            .agg(F.sum("sign").cast("long").alias("n"))
         )
-        for r, d in ((titles_root, t), (companies_root, c), (postings_root, p)):
-            tables.write_version(_add_counts(prev(r), d, ["value"], ["n"]), r, batch_id)
-        batch.unpersist()
+        prev = tables.read_latest(spark, out, before=batch_id)
+        tables.write_version(_add_counts(prev, delta, ["kind", "value"], ["n"]), out, batch_id)
 
     _run(changes.writeStream.outputMode("append").foreachBatch(fold), f"{root}/_checkpoint")
     return read_kpis(spark, root)
 
 
 def read_kpis(spark: SparkSession, root: str) -> DataFrame:
-    def count_of(name: str, col: str) -> DataFrame:
-        t = tables.read_latest(spark, f"{root}/{name}")
-        if t is None:
-            return spark.createDataFrame([(0,)], f"{col} long")
-        if name == "postings":
-            return t.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias(col))
-        return t.agg(F.count(F.when(F.col("n") > 0, 1)).cast("long").alias(col))
-
-    # Three single-row results placed side by side.
-    return (
-        count_of("postings", "n_postings")
-        .crossJoin(count_of("titles", "n_titles"))
-        .crossJoin(count_of("companies", "n_companies"))
-    )
+    """Headline figures as of one batch: all three come from the same version of one table."""
+    counts = tables.read_latest(spark, f"{root}/kpis")
+    if counts is None:
+        counts = spark.createDataFrame([], "kind string, value string, n long")
+
+    def distinct(kind: str):
+        return F.count(F.when((F.col("kind") == kind) & (F.col("n") > 0), 1))
+
+    postings = F.coalesce(F.sum(F.when(F.col("kind") == "posting", F.col("n"))), F.lit(0)).cast("long")
+    return counts.agg(postings.alias("n_postings"), distinct("title").alias("n_titles"), distinct("company").alias("n_companies"))
 
 
 # --- portal trend ----------------------------------------------------------------------
@@ -168,15 +160,6 @@ def run_portal_trend(spark: SparkSession, source: Source, root: str) -> DataFram
 
 # --- benefit shares --------------------------------------------------------------------
 
-def _offered_mask(benefits: list[str]):
-    """All offered flags of a row packed into one number, bit i for benefit i."""
-    return reduce(
-        lambda a, b: a + b,
-        [offered_count(b).cast("long") * F.lit(1 << i) for i, b in enumerate(benefits)],
-        F.lit(0).cast("long"),
-    )
-
-
 def run_benefit_shares(
     spark: SparkSession, source: Source, catalog: DataFrame, root: str
 ) -> DataFrame:
@@ -184,7 +167,7 @@ def run_benefit_shares(
     stream = raw_stream(spark, source)
     benefits = [b for b in BENEFITS if b in stream.columns]
     changes = first_row_changes(
-        stream.withColumn("mask", _offered_mask(benefits)), ["posting_id"], ["mask"]
+        stream.withColumn("mask", offered_mask(benefits)), ["posting_id"], ["mask"]
     )
     out = f"{root}/benefit_sums"
 

@@ -99,3 +99,14 @@ def test_replayed_batch_replaces_its_own_result_only_when_complete(spark, tmp_pa
     assert tables.read_latest(spark, root).count() == 8
     assert tables.read_latest(spark, root, before=1).count() == 5
     assert tables.read_latest(spark, root, before=0) is None
+
+
+def test_headline_figures_come_from_one_batch(spark, odd_dir, tmp_path):
+    """All three figures are one version of one table, so none can be ahead of the others."""
+    root = str(tmp_path / "kpis")
+    figures = aggregates.run_kpis(spark, Source(odd_dir, "job_postings_raw.parquet"), root)
+    before = _rows(figures)
+    tables.write_version(spark.createDataFrame([("title", "x", 1)], "kind string, value string, n long"), f"{root}/kpis", 99)
+    assert before == _rows(overview.kpis(spark, odd_dir))
+    assert _rows(aggregates.read_kpis(spark, root)) == [(0, 1, 0)]
+    assert _rows(aggregates.read_kpis(spark, str(tmp_path / "none"))) == [(0, 0, 0)]
