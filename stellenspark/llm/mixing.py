@@ -149,7 +149,8 @@ class Mix:
         )
         first, last = F.greatest(F.col("block") * length, "place"), F.least((F.col("block") + 1) * length, "end")
         cut = cut.select("source_number", "block", "place", "code", (first - F.col("place")).alias("first_word"), (last - first).alias("words"))
-        self.pieces = spark.range(shards).mapInArrow(slots, SLOTS).join(cut, ["source_number", "block"]).drop("block")
+        # Spark sizes the slots by the few shards they are made from, and would send them all to every task.
+        self.pieces = spark.range(shards).mapInArrow(slots, SLOTS).hint("merge").join(cut, ["source_number", "block"]).drop("block")
 
     def taken_words(self) -> DataFrame:
         """`placed` with `taken`, the number of its words that the mix has, repeats counted."""

@@ -53,6 +53,12 @@ def sources(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string"), rows
 
 
+def test_places_of_the_mix_are_not_sent_to_every_task(sources):
+    """They grow with the words, so they have to be shuffled."""
+    plan = Mix(sources[0], block_words=16).pieces._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark, sources):
     docs, rows = sources
     mix = Mix(docs, weights=(5, 2, 1), block_words=16, shard_blocks=500)
