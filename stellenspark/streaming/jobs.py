@@ -8,13 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stellenspark.plans.ingest import canonical_schema
 from stellenspark.session import run_folder
-from stellenspark.sources.postings import benefit_catalog, raw_postings, read_table
+from stellenspark.sources.postings import benefit_catalog, raw_postings, read_table, table_path
 from stellenspark.streaming import aggregates, ingest, titles
 from stellenspark.streaming.aggregates import Source
 
 
+def table_source(data_dir: str, name: str) -> Source:
+    """Table `name` of a data folder, be it one Parquet file or a folder of them.
+
+    A stream takes a plain path for a folder, but a pattern for whatever matches it, so the path
+    is given as a pattern that only itself matches.
+    """
+    path = table_path(data_dir, name)
+    return Source(f"{path[:-1]}[{path[-1]}]")
+
+
 def _raw(data_dir: str) -> Source:
-    return Source(data_dir, "job_postings_raw.parquet")
+    return table_source(data_dir, "job_postings_raw")
 
 
 def streaming_ingest_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,4 +65,4 @@ def streaming_titles_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watchlist with titles appended from the stream of submissions."""
     root = run_folder(spark, "stream-titles")
     watchlist = read_table(spark, data_dir, "title_watchlist").select("ord", "title")
-    return titles.run_titles_add(spark, Source(data_dir, "title_candidates.parquet"), watchlist, root)
+    return titles.run_titles_add(spark, table_source(data_dir, "title_candidates"), watchlist, root)

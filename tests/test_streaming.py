@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stellenspark.plans import benefits, ingest as batch_ingest, overview, watchlist
 from stellenspark.sources.postings import benefit_catalog, read_table, table_path
-from stellenspark.streaming import aggregates, ingest, tables, titles
+from stellenspark.streaming import aggregates, ingest, jobs, tables, titles
 from stellenspark.streaming.aggregates import Source
 
 
@@ -110,3 +110,22 @@ def test_headline_figures_come_from_one_batch(spark, odd_dir, tmp_path):
     assert before == _rows(overview.kpis(spark, odd_dir))
     assert _rows(aggregates.read_kpis(spark, root)) == [(0, 1, 0)]
     assert _rows(aggregates.read_kpis(spark, str(tmp_path / "none"))) == [(0, 0, 0)]
+
+
+@pytest.fixture(scope="module")
+def folders(spark, odd_dir, tmp_path_factory):
+    """A data folder in which every table is a folder of several Parquet files."""
+    out = str(tmp_path_factory.mktemp("folders"))
+    for name in ("job_postings_raw", "benefit_catalog", "title_watchlist", "title_candidates"):
+        read_table(spark, odd_dir, name).repartition(3).write.parquet(table_path(out, name))
+    return out
+
+
+@pytest.mark.parametrize(
+    "streamed, batch",
+    [
+        (jobs.streaming_benefit_shares, benefits.benefit_shares),
+    ],
+)
+def test_tables_of_several_files_are_streamed_whole(spark, folders, streamed, batch):
+    assert _rows(streamed(spark, folders)) == _rows(batch(spark, folders)) != []
