@@ -49,21 +49,22 @@ def quality_report(raw: DataFrame) -> DataFrame:
 def repeated_rows(raw: DataFrame, order: str = "row_seq") -> DataFrame:
     """Rows equal to an earlier row in every column but `order`.
 
-    Rows are grouped by the struct of all other columns (null fields compare equal), the
-    group's first `order` value and size are computed by a partial-then-final aggregate,
-    and groups of two or more are joined back to their rows. A group of copies holding a
-    large share of the table is split by adaptive execution's skew-join handling rather
-    than landing in one task, as a window over the group would.
+    Rows are compared by a 128-bit digest of all other columns (null fields compare equal), so
+    no text is shuffled. A digest's first `order` value and number of rows are computed by a
+    partial-then-final aggregate, and digests of two or more rows are joined back to their rows.
+    A group of copies holding a large share of the table is split by adaptive execution's
+    skew-join handling rather than landing in one task, as a window over the group would.
     """
-    cols = [c for c in raw.columns if c != order]
-    keyed = raw.select(order, F.struct(*cols).alias("__row"))
+    # JSON names every field that is not null, so different rows have different texts.
+    text = F.to_json(F.struct(*[c for c in raw.columns if c != order]))
+    keyed = raw.select(order, F.substring(F.unhex(F.sha2(text, 256)), 1, 16).alias("__digest"))
     groups = (
-        keyed.groupBy("__row")
+        keyed.groupBy("__digest")
         .agg(F.min(order).alias("first_row_seq"), F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
     )
     return (
-        keyed.join(groups, "__row", "inner")
+        keyed.join(groups, "__digest", "inner")
         .where(F.col(order) != F.col("first_row_seq"))
         .select(order, "first_row_seq", F.col("n_copies").cast("long"))
     )

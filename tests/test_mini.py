@@ -14,6 +14,7 @@ from stellenspark.functions.shares import share_pct
 from stellenspark.operators import overview as ov
 from stellenspark.operators.benefits import benefit_shares
 from stellenspark.operators.dedup import keep_first
+from stellenspark.operators.quality import repeated_rows
 from stellenspark.operators.requests import request_rows
 from stellenspark.schema import STATES
 
@@ -150,3 +151,13 @@ def test_saved_selection_filters(spark, mini, filters, expected):
     rows = mini.withColumn("month", F.date_format("posted_on", "yyyy-MM"))
     got = request_rows(rows, _requests(spark, **filters), ["row_seq"])
     assert _seqs(got) == expected
+
+
+def test_repeated_rows_are_found_without_joining_their_texts(spark):
+    rows = [(1, "a", None), (2, None, "a"), (3, "a", None), (4, "a", ""), (5, "A", None), (6, "a", None), (7, None, "a")]
+    found = repeated_rows(spark.createDataFrame(rows, "row_seq long, title string, state string"))
+    assert sorted(map(tuple, found.collect())) == [(3, 1, 3), (6, 1, 3), (7, 2, 2)]
+    node = found._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    assert "string" not in node.schema().simpleString()
