@@ -22,6 +22,7 @@ from stellenspark.operators.benefits import (
 from stellenspark.operators.dedup import count_postings, keep_first
 from stellenspark.operators.overview import headline_figures, size_rank, state_counts
 from stellenspark.operators.requests import request_rows, requests_by_side, side_rows
+from stellenspark.operators.star import key_of
 from stellenspark.plans.sql_parts import (
     EXPANDED_STATE_SQL,
     POSTINGS_CTE,
@@ -77,7 +78,9 @@ FILTER_POSTINGS_BY_REQUEST_SQL = f"WITH {REQUEST_ROWS_CTE} SELECT request_id, ro
 
 def request_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures per selection; a selection keeping no rows gets zeros."""
-    pairs = _pairs(spark, data_dir, ["row_seq", "posting_id", "job_title", "company"])
+    # Titles and companies are only counted, so their 64-bit hashes are shuffled in place of their texts.
+    rows = _rows(spark, data_dir).withColumns({c: key_of(c) for c in ("job_title", "company")})
+    pairs = request_rows(rows, _requests(spark, data_dir), ["row_seq", "posting_id", "job_title", "company"])
     first = keep_first(pairs, ["request_id", "posting_id"], ["job_title", "company"])
     figures = headline_figures(first, ["request_id"])
     return (
