@@ -125,6 +125,7 @@ def folders(spark, odd_dir, tmp_path_factory):
     "streamed, batch",
     [
         (jobs.streaming_benefit_shares, benefits.benefit_shares),
+        (jobs.streaming_ingest_postings, batch_ingest.ingest_postings),
     ],
 )
 def test_tables_of_several_files_are_streamed_whole(spark, folders, streamed, batch):
