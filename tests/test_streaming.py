@@ -127,6 +127,7 @@ def folders(spark, odd_dir, tmp_path_factory):
         (jobs.streaming_benefit_shares, benefits.benefit_shares),
         (jobs.streaming_ingest_postings, batch_ingest.ingest_postings),
         (jobs.streaming_kpis, overview.kpis),
+        (jobs.streaming_portal_trend, overview.portal_trend),
     ],
 )
 def test_tables_of_several_files_are_streamed_whole(spark, folders, streamed, batch):
