@@ -128,6 +128,7 @@ def folders(spark, odd_dir, tmp_path_factory):
         (jobs.streaming_ingest_postings, batch_ingest.ingest_postings),
         (jobs.streaming_kpis, overview.kpis),
         (jobs.streaming_portal_trend, overview.portal_trend),
+        (jobs.streaming_state_counts, overview.state_counts),
     ],
 )
 def test_tables_of_several_files_are_streamed_whole(spark, folders, streamed, batch):
