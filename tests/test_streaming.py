@@ -129,6 +129,7 @@ def folders(spark, odd_dir, tmp_path_factory):
         (jobs.streaming_kpis, overview.kpis),
         (jobs.streaming_portal_trend, overview.portal_trend),
         (jobs.streaming_state_counts, overview.state_counts),
+        (jobs.streaming_titles_add, watchlist.titles_add),
     ],
 )
 def test_tables_of_several_files_are_streamed_whole(spark, folders, streamed, batch):
