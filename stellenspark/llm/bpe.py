@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 NO_TOKEN = np.int64(1) << 40
 SHORT = 64
+# How many words are merged together, and how many texts are encoded before they are passed on.
+BLOCK, TEXTS = 4_000, 500
 
 
 def byte_letters() -> dict[int, str]:
@@ -156,9 +158,10 @@ class Vocabulary:
         fine = self.whole[flat]
         fine[borders] &= self.apart(pairs >> 32, pairs & 0xFFFFFFFF)[back]
         failed = np.flatnonzero(~np.logical_and.reduceat(fine, np.r_[0, ends[:-1]])) if len(flat) else []
-        short = [i for i in failed if len(spelled[i]) <= SHORT]
-        for at in range(0, len(short), 20_000):
-            some = short[at : at + 20_000]
+        # Words of like length share a block, whose arrays are as wide as its longest word.
+        short = sorted((i for i in failed if len(spelled[i]) <= SHORT), key=lambda i: len(spelled[i]))
+        for at in range(0, len(short), BLOCK):
+            some = short[at : at + BLOCK]
             for i, ids in zip(some, self.merge_together([spelled[i] for i in some])):
                 proposed[i] = ids
         for i in failed:
@@ -237,6 +240,12 @@ class Encoder:
             yield self.form([self.vocabulary.special[text]] if special else [t for w in found for t in tokens[w]])
 
 
+def portions(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The texts of all batches, few at a time: as Python objects, tokens take far more room than in Arrow."""
+    for batch in batches:
+        yield from (batch.slice(at, TEXTS) for at in range(0, len(batch), TEXTS))
+
+
 def on_texts(docs: DataFrame, vocabulary: str, result: str, kind: pa.DataType, form: Callable, join: Callable) -> Column:
     """A column of what `join` makes of a text's pieces, each formed by form(vocabulary, token ids).
 
@@ -251,7 +260,7 @@ def on_texts(docs: DataFrame, vocabulary: str, result: str, kind: pa.DataType, f
         # Nothing here refers to itself, and looking for such garbage among the words kept takes half the time.
         gc.disable()
         try:
-            for texts in batches:
+            for texts in portions(batches):
                 yield pa.array(map(join, encoder.encode([t or "" for t in texts.to_pylist()])), kind)
         finally:
             gc.enable()

@@ -8,12 +8,13 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stellenspark.llm import jobs
-from stellenspark.llm.bpe import encode_texts
+from stellenspark.llm.bpe import TEXTS, encode_texts, portions
 from stellenspark.llm.topk import top_inner_products
 from stellenspark.llm.warc import members, read_archives, write_archives
 from stellenspark.session import run_folder
@@ -104,3 +105,13 @@ def test_token_check_sums_match_the_tokenizers_library(spark, odd_dir):
         sums = [hashlib.sha256(x.encode()).hexdigest() for x in (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))]
         expected.add((doc_id, len(ids), *sums))
     assert {tuple(r) for r in jobs.tokenized_documents(spark, odd_dir).collect()} == expected
+
+
+def test_large_batches_are_encoded_in_portions(spark):
+    batches = [pa.array(map(str, range(n)), pa.string()) for n in (2 * TEXTS + 1, 0, 3)]
+    parts = list(portions(batches))
+    assert [len(p) for p in parts] == [TEXTS, TEXTS, 1, 3]
+    assert pa.concat_arrays(parts).equals(pa.concat_arrays(batches))
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokens = encode_texts(spark.range(2 * TEXTS + 1, numPartitions=1).selectExpr("id", "repeat('a ', int(id % 5)) AS text"), file.read())
+    assert tokens.where("size(tokens) != id % 5").count() == 0 and tokens.count() == 2 * TEXTS + 1
