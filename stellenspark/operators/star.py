@@ -7,8 +7,10 @@ checks that no two values share a key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -42,12 +44,20 @@ def postings_with_subtotals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Distinct postings for every subset of `keys`, those outside it null.
 
     A fact without a value in one of a subset's keys doesn't count there, so null always means all.
-    Facts are first reduced to distinct combinations with a posting; each of those is then counted
-    in all subsets.
+    The combinations of each posting are gathered first, and cut down to each subset one posting at
+    a time, so that only counts remain to be grouped. Facts without a posting id, which count as one
+    posting, are gathered by combination instead, as there can be many.
     """
-    distinct = facts.select(*keys, "posting_id").distinct()
-    n = F.count_distinct("posting_id") + F.max(F.col("posting_id").isNull().cast("long"))
-    groups = distinct.cube(*keys).agg(F.coalesce(n, F.lit(0)).alias("n_postings"), *[F.grouping(k).alias(f"all_{k}") for k in keys])
-    for k in keys:
-        groups = groups.where(F.col(k).isNotNull() | (F.col(f"all_{k}") == 1))
-    return groups.select(*keys, "n_postings")
+    combination = F.struct(*keys)
+    unnamed = F.when(F.col("posting_id").isNull(), combination).alias("unnamed")
+    postings = facts.groupBy("posting_id", unnamed).agg(F.collect_set(combination).alias("found"))
+
+    def cut(subset: Sequence[str]) -> Column:
+        kept = F.filter("found", lambda c: reduce(Column.__and__, [c[k].isNotNull() for k in subset], F.lit(True)))
+        return F.array_distinct(F.transform(kept, lambda c: F.struct(*[F.when(F.lit(k in subset), c[k]).alias(k) for k in keys])))
+
+    subsets = [s for n in range(len(keys) + 1) for s in combinations(keys, n)]
+    # Null means all, so the subset of a row can be told from its keys.
+    rows = postings.select("posting_id", F.inline(F.flatten(F.array(*map(cut, subsets)))))
+    n = F.count("posting_id") + F.max(F.col("posting_id").isNull().cast("long"))
+    return rows.groupBy(*keys).agg(n.alias("n_postings"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stellenspark.operators.overview import rows_with_state_count
 from stellenspark.operators.phrases import stated_values
 from stellenspark.operators.selection import Selection
-from stellenspark.operators.star import with_values, write_star
+from stellenspark.operators.star import postings_with_subtotals, with_values, write_star
 from stellenspark.plans.employers import counts_per_group, market_benchmark, merger_comparison
 from stellenspark.plans.ingest import ingest, read_postings
 from stellenspark.plans.overview import SOUTHERN_SUMMER, selected_overview
@@ -133,3 +133,17 @@ def test_rows_stay_where_they_are_for_few_states(spark):
         assert sorted(large.collect(), key=str) == sorted(counted.collect(), key=str)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_subtotals_count_each_posting_once_without_copying_facts(spark):
+    facts = spark.createDataFrame(
+        [("a", 1, 5), ("a", 1, 6), ("a", 2, 5), ("b", 1, None), (None, 1, 5), (None, 1, 5), (None, 3, None)],
+        "posting_id string, x long, y long",
+    )
+    counts = postings_with_subtotals(facts, ["x", "y"])
+    assert {tuple(r) for r in counts.collect()} == {
+        (None, None, 3), (1, None, 3), (2, None, 1), (3, None, 1), (None, 5, 2), (None, 6, 1), (1, 5, 2), (1, 6, 1), (2, 5, 1),
+    }
+    assert counts.count() == 9
+    # Expand would copy every fact once per subset before any of them is dropped.
+    assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()
