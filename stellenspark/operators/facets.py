@@ -4,10 +4,9 @@ The six multi-select dropdowns ignore their own selection and also contract, wor
 and experience. The company and job-title dropdowns of the comparison page apply every
 filter but position, plus the other dropdown of their side.
 
-Options only need distinct values, so posting rows are first reduced to their distinct
-combinations of filter columns; saved selections are matched against those combinations,
-never against every row. All six list dropdowns come from one match over one combination
-table, and both comparison dropdowns from another.
+Every posting row is matched once against all saved selections at a time, and the matches are
+combined per offered value before anything is shuffled. All six list dropdowns come from one
+match over the rows, and both comparison dropdowns from another.
 """
 
 from __future__ import annotations
@@ -25,6 +24,8 @@ from stellenspark.operators.requests import (
     EXPERIENCE,
     LIST_DIMS,
     POSITION,
+    SIDE_DIMS,
+    SIDES,
     STATE,
     WORK_TIME,
     FilterDim,
@@ -39,17 +40,11 @@ def _code_point_rank(keys: Sequence[str]) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(F.col("value").asc()))
 
 
-def list_combinations(rows: DataFrame) -> DataFrame:
-    """Distinct combinations of the six dropdown columns, with whether the row is in Germany."""
-    cols = sorted({d.row_column for d in LIST_DIMS})
-    return rows.select(*cols, (F.col("country") == F.lit(HOME_COUNTRY)).alias("__home")).distinct()
-
-
 def _offered_value(dim: FilterDim) -> Column:
     """The value a row offers in `dim`'s dropdown (null when it offers none)."""
     v = F.col(dim.row_column)
     if dim is STATE:
-        return F.when(F.col("__home"), v)
+        return F.when(F.col("country") == HOME_COUNTRY, v)
     if dim.name == "company_size":
         return F.when(v.isin(list(SIZES)), v)
     return v
@@ -72,11 +67,7 @@ def list_facets(
         for d in LIST_DIMS
         if d.name in names
     ]
-    options = (
-        matcher.match_variants(list_combinations(rows), variants)
-        .withColumnRenamed("variant", "facet")
-        .distinct()
-    )
+    options = matcher.match_variants(rows, variants).withColumnRenamed("variant", "facet")
     label = F.when(F.col("facet") == "month", month_label_from_key("value")).otherwise(F.col("value"))
     rank = F.when(F.col("facet") == "company_size", size_rank("value")).otherwise(
         _code_point_rank(["request_id", "facet"])
@@ -110,37 +101,17 @@ def side_facets(
     facet 'company': companies given the side's job title; facet 'job_title': job titles
     given the side's company. The other dropdown's selection applies only when set.
     """
-    matcher = matcher or RequestMatcher(requests)
-    cols = sorted({d.row_column for d in COMPARISON_DIMS} | {"job_title", "company"})
-    combos = (
-        rows.where(F.col("company").isNotNull() | F.col("job_title").isNotNull()).select(*cols).distinct()
+    matcher = matcher or RequestMatcher(requests, COMPARISON_DIMS + tuple(SIDE_DIMS.values()))
+    other = {"company": "job_title", "job_title": "company"}
+    variants = [
+        (f"{side} {facet}", [*COMPARISON_DIMS, SIDE_DIMS[side, other[facet]]], F.col(facet))
+        for facet in values
+        for side in SIDES
+    ]
+    side_and_facet = F.split("variant", " ")
+    options = matcher.match_variants(rows, variants).select(
+        "request_id", side_and_facet[1].alias("facet"), side_and_facet[0].alias("side"), "value"
     )
-    matched = matcher.match(combos, COMPARISON_DIMS, keep=["job_title", "company"])
-    sides = requests.select("request_id", "left_title", "left_company", "right_title", "right_company")
-    joined = matched.join(sides, "request_id", "inner")
-
-    def allowed(selection: str, column: str) -> Column:
-        sel = F.col(selection)
-        return sel.isNull() | (sel == "") | (F.col(column) == sel)
-
-    def option(facet: str, side: str, selection: str, other: str) -> Column:
-        ok = F.col(facet).isNotNull() & allowed(selection, other)
-        return F.when(
-            ok, F.struct(F.lit(facet).alias("facet"), F.lit(side).alias("side"), F.col(facet).alias("value"))
-        )
-
-    entries = []
-    if "company" in values:
-        entries += [
-            option("company", "left", "left_title", "job_title"),
-            option("company", "right", "right_title", "job_title"),
-        ]
-    if "job_title" in values:
-        entries += [
-            option("job_title", "left", "left_company", "company"),
-            option("job_title", "right", "right_company", "company"),
-        ]
-    options = joined.select("request_id", F.inline(F.array_compact(F.array(*entries)))).distinct()
     offered = rows.select(F.explode(F.array(*values)).alias("value")).where("value is not null").distinct()
     ranked = ranks(options, ["request_id", "facet", "side"], "value", offered, "sort_rank")
     return ranked.select("request_id", "facet", "side", "value", F.col("value").alias("label"), "sort_rank")

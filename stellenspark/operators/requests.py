@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,6 +76,15 @@ CONTRACT = FilterDim("contract", "contract", "contract_type", "contract")
 LIST_DIMS: tuple[FilterDim, ...] = (PORTAL, STATE, MONTH, INDUSTRY, POSITION, COMPANY_SIZE)
 ALL_DIMS: tuple[FilterDim, ...] = LIST_DIMS + (WORK_TIME, EXPERIENCE, CONTRACT)
 
+SIDES = ("left", "right")
+
+# What the two sides of the comparison page select, by (side, row column).
+SIDE_DIMS: dict[tuple[str, str], FilterDim] = {
+    (side, column): FilterDim(f"{side}_{name}", f"{side}_{name}", column, "text")
+    for side in SIDES
+    for name, column in (("title", "job_title"), ("company", "company"))
+}
+
 INDEX_COLUMN = "__request_index"
 _WORD = 64
 
@@ -86,7 +96,7 @@ def request_positions(requests: DataFrame) -> DataFrame:
     return requests.withColumn("__pos", (F.row_number().over(order) - 1).cast("int"))
 
 
-def request_index(requests: DataFrame, n_words: int) -> DataFrame:
+def request_index(requests: DataFrame, n_words: int, dims: Sequence[FilterDim] = ALL_DIMS) -> DataFrame:
     """The request index: one row with one struct column, `__request_index`.
 
     Request k owns bit k % 64 of word k // 64. For each dimension d the struct's `masks`
@@ -97,7 +107,7 @@ def request_index(requests: DataFrame, n_words: int) -> DataFrame:
     """
     req = request_positions(requests)
     entries = F.array(
-        *[F.struct(F.lit(d.name).alias("dim"), d.accepted_values().alias("vals")) for d in ALL_DIMS]
+        *[F.struct(F.lit(d.name).alias("dim"), d.accepted_values().alias("vals")) for d in dims]
     )
     long = req.select("request_id", "__pos", F.inline(entries))
     keyed = long.select(
@@ -136,7 +146,7 @@ def request_index(requests: DataFrame, n_words: int) -> DataFrame:
     groups = groups.withColumn("words", words)
     no_words = F.array(*[zero for _ in range(n_words)])
     fields = []
-    for d in ALL_DIMS:
+    for d in dims:
         is_d = F.col("dim") == F.lit(d.name)
         fields.append(
             F.coalesce(F.max(F.when(is_d & F.col("wild"), F.col("words"))), no_words).alias(
@@ -177,13 +187,14 @@ class RequestMatcher:
     """Matches posting rows to saved selections; the index is built once per matcher.
 
     Every match made by one matcher shares the same broadcast index and positions table,
-    so a job matching several row sets (the dropdowns of one page) builds them once.
+    so a job matching several row sets (the dropdowns of one page) builds them once. It knows
+    the filters `dims`.
     """
 
-    def __init__(self, requests: DataFrame):
+    def __init__(self, requests: DataFrame, dims: Sequence[FilterDim] = ALL_DIMS):
         # The number of saved selections fixes the mask width; only a count reaches the driver.
         self.n_words = max(1, -(-requests.count() // _WORD))
-        self.index = F.broadcast(request_index(requests, self.n_words))
+        self.index = F.broadcast(request_index(requests, self.n_words, dims))
         self.positions = request_positions(requests).select("__pos", "request_id")
 
     def match(
@@ -218,17 +229,19 @@ class RequestMatcher:
         rows: DataFrame,
         variants: Sequence[tuple[str, Sequence[FilterDim], Column]],
     ) -> DataFrame:
-        """(request_id, variant, value) for several filter variants in one pass over `rows`.
+        """Distinct (request_id, variant, value) for several filter variants in one pass over `rows`.
 
         Each variant names the dimensions it applies and the row value it reports. The
         words of each dimension are looked up once per row and ANDed per variant, so one
         scan and one match serve every variant (for instance the six dropdowns, each
         ignoring its own dimension). Rows whose value is null report nothing.
+
+        The words of all rows with one value are ORed before they become request ids, so
+        memory and shuffles grow with the distinct values, not with the rows.
         """
-        indexed = rows.crossJoin(self.index)
         index = F.col(INDEX_COLUMN)
         used = {d.name: d for _, dims, _ in variants for d in dims}
-        per_dim = indexed.select(
+        per_dim = rows.crossJoin(self.index).select(
             "*",
             *[
                 F.coalesce(
@@ -238,27 +251,28 @@ class RequestMatcher:
                 for name, d in used.items()
             ],
         )
+        words = [f"__w{w}" for w in range(self.n_words)]
         entries = []
         for vname, dims, value in variants:
-            for w in range(self.n_words):
-                word = None
-                for d in dims:
-                    x = F.element_at(F.col(f"__d_{d.name}"), w + 1)
-                    word = x if word is None else word.bitwiseAND(x)
-                entries.append(
-                    F.struct(
-                        F.lit(vname).alias("variant"),
-                        F.lit(w).alias("w"),
-                        F.when(value.isNotNull(), word).otherwise(F.lit(0).cast("long")).alias("mask"),
-                        value.cast("string").alias("value"),
-                    )
-                )
-        nonzero = per_dim.select(F.inline(F.array(*entries))).where(F.col("mask") != 0)
-        bits = nonzero.select(
-            "variant", "w", "mask", "value", F.explode(F.sequence(F.lit(0), F.lit(_WORD - 1))).alias("__b")
-        ).where(F.call_function("shiftright", F.col("mask"), F.col("__b")).bitwiseAND(F.lit(1)) == 1)
-        at = bits.select((F.col("w") * _WORD + F.col("__b")).alias("__pos"), "variant", "value")
-        return at.join(self.positions, "__pos", "inner").select("request_id", "variant", "value")
+            accepted = [
+                reduce(Column.bitwiseAND, [F.element_at(F.col(f"__d_{d.name}"), w + 1) for d in dims]).alias(word)
+                for w, word in enumerate(words)
+            ]
+            entries.append(F.struct(F.lit(vname).alias("variant"), value.cast("string").alias("value"), *accepted))
+        found = per_dim.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+        by_value = found.groupBy("variant", "value").agg(*[F.bit_or(word).alias(word) for word in words])
+        # A value can be offered to every request: few bytes here, many rows below.
+        n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread = by_value.select("variant", "value", F.array(*words).alias("__words")).repartition(n, "variant", "value")
+        in_order = F.array_sort(F.collect_list(F.struct("__pos", "request_id")))
+        ids = self.positions.agg(in_order["request_id"].alias("__ids"))
+
+        def accepts(_: Column, pos: Column) -> Column:
+            word = F.element_at("__words", F.shiftright(pos, 6) + 1)
+            return F.call_function("shiftright", word, pos % _WORD).bitwiseAND(F.lit(1)) == 1
+
+        accepting = F.array_distinct(F.filter("__ids", accepts))
+        return spread.crossJoin(F.broadcast(ids)).select(F.explode(accepting).alias("request_id"), "variant", "value")
 
 
 def match_requests(
@@ -278,9 +292,6 @@ def request_rows(
     return match_requests(rows, requests, ALL_DIMS, keep)
 
 
-SIDES = ("left", "right")
-
-
 def side_rows(pairs: DataFrame, requests: DataFrame) -> DataFrame:
     """Request rows tagged with each comparison side ('left', 'right') they belong to.
 

@@ -60,11 +60,10 @@ def facet_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """All dropdown options of every selection in one result, tagged by dropdown and side.
 
-    One matcher serves both passes: one over the combinations of the six list columns for
-    all list dropdowns, one over the comparison columns for both comparison dropdowns.
+    One matcher serves both passes: one for all list dropdowns, one for both comparison dropdowns.
     """
     rows, requests = _inputs(spark, data_dir)
-    matcher = rq.RequestMatcher(requests)
+    matcher = rq.RequestMatcher(requests, rq.ALL_DIMS + tuple(rq.SIDE_DIMS.values()))
     lists = list_facets(rows, requests, matcher=matcher).select(
         "request_id", "facet", F.lit(None).cast("string").alias("side"), "value", "label", "sort_rank"
     )

@@ -15,7 +15,7 @@ from stellenspark.operators import overview as ov
 from stellenspark.operators.benefits import benefit_shares
 from stellenspark.operators.dedup import keep_first
 from stellenspark.operators.quality import repeated_rows
-from stellenspark.operators.requests import request_rows
+from stellenspark.operators.requests import PORTAL, RequestMatcher, request_rows
 from stellenspark.schema import STATES
 
 COLUMNS = (
@@ -161,3 +161,11 @@ def test_repeated_rows_are_found_without_joining_their_texts(spark):
     while node.nodeName() != "Join":
         node = node.children().head()
     assert "string" not in node.schema().simpleString()
+
+
+def test_values_offered_by_many_rows_are_matched_once(spark, mini):
+    """Rows with one value are combined, so what is matched grows with the values only."""
+    requests = _requests(spark, portals=["indeed"])
+    often = mini.withColumn("portal", F.lit("indeed")).crossJoin(spark.range(20).select("id"))
+    found = RequestMatcher(requests).match_variants(often, [("country", [PORTAL], F.lit("x"))])
+    assert [r[1:] for r in found.collect()] == [("country", "x")]
