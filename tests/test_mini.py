@@ -14,6 +14,7 @@ from stellenspark.functions.shares import share_pct
 from stellenspark.operators import overview as ov
 from stellenspark.operators.benefits import benefit_shares
 from stellenspark.operators.dedup import keep_first
+from stellenspark.operators.facets import side_facet
 from stellenspark.operators.quality import repeated_rows
 from stellenspark.operators.requests import PORTAL, RequestMatcher, request_rows
 from stellenspark.schema import STATES
@@ -169,3 +170,12 @@ def test_values_offered_by_many_rows_are_matched_once(spark, mini):
     often = mini.withColumn("portal", F.lit("indeed")).crossJoin(spark.range(20).select("id"))
     found = RequestMatcher(requests).match_variants(often, [("country", [PORTAL], F.lit("x"))])
     assert [r[1:] for r in found.collect()] == [("country", "x")]
+
+
+def test_job_titles_offered_by_the_company_of_each_side(spark, mini):
+    rows = mini.withColumn("month", F.date_format("posted_on", "yyyy-MM"))
+    requests = _requests(spark, positions=["Senior"], industries=["IT", "Handel"], left_company="Alpha GmbH", right_company="")
+    found = {(r.side, r.sort_rank, r.value) for r in side_facet(rows, requests, "job_title").collect()}
+    right = ["Architekt", "Marketing Manager", "Pädagogik", "Software Engineer", "Tester"]
+    left = ["Architekt", "Software Engineer"]
+    assert found == {("left", i, v) for i, v in enumerate(left, 1)} | {("right", i, v) for i, v in enumerate(right, 1)}
