@@ -179,3 +179,19 @@ def test_job_titles_offered_by_the_company_of_each_side(spark, mini):
     right = ["Architekt", "Marketing Manager", "Pädagogik", "Software Engineer", "Tester"]
     left = ["Architekt", "Software Engineer"]
     assert found == {("left", i, v) for i, v in enumerate(left, 1)} | {("right", i, v) for i, v in enumerate(right, 1)}
+
+
+def test_companies_offered_to_more_requests_than_one_word_holds(spark, mini):
+    rows = mini.withColumn("month", F.date_format("posted_on", "yyyy-MM"))
+    titles = {0: "Tester", 1: "Architekt", 2: "nobody"}
+    one = _requests(spark).drop("request_id", "left_title", "right_title")
+    sides = [(i, titles[i % 3], titles[(i + 1) % 3]) for i in range(130)]
+    requests = spark.createDataFrame(sides, "request_id long, left_title string, right_title string").crossJoin(one)
+    companies = {"Tester": ["Zeta SE", "Öko KG"], "Architekt": ["Alpha GmbH"], "nobody": []}
+    found = {(r.request_id, r.side, r.sort_rank, r.value) for r in side_facet(rows, requests, "company").collect()}
+    assert found == {
+        (i, side, rank, company)
+        for i, *chosen in sides
+        for side, title in zip(("left", "right"), chosen)
+        for rank, company in enumerate(companies[title], 1)
+    }
