@@ -14,6 +14,7 @@ from stellenspark.plans import benefits, ingest as batch_ingest, overview, watch
 from stellenspark.sources.postings import benefit_catalog, read_table, table_path
 from stellenspark.streaming import aggregates, ingest, jobs, tables, titles
 from stellenspark.streaming.aggregates import Source
+from stellenspark.streaming.first_rows import GROUPS, first_row_changes
 
 
 def _rows(df):
@@ -134,3 +135,25 @@ def folders(spark, odd_dir, tmp_path_factory):
 )
 def test_tables_of_several_files_are_streamed_whole(spark, folders, streamed, batch):
     assert _rows(streamed(spark, folders)) == _rows(batch(spark, folders)) != []
+
+
+def test_first_rows_of_many_keys_share_their_state(spark, tmp_path):
+    """State entries, and so calls of Python, are bounded however many keys arrive; late rows replace."""
+    src, seen = str(tmp_path / "incoming"), []
+    key = F.when(F.col("id") > 0, F.col("id").cast("string")).alias("key")
+    rows = spark.range(2 * GROUPS).select(key, (F.col("id") + 10**6).alias("row_seq"), F.lit("old").alias("text"))
+    late = spark.createDataFrame([(None, 5, "new"), ("7", 6, None), ("8", 10**7, "new")], "key string, row_seq long, text string")
+
+    def arrive(df):
+        df.write.mode("append").parquet(src)
+        changes = first_row_changes(spark.readStream.schema(late.schema).parquet(src), ["key"], ["text"])
+        writer = changes.writeStream.foreachBatch(lambda batch, _: seen.append(_rows(batch)))
+        query = writer.option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numRowsTotal"]
+
+    assert arrive(rows) <= GROUPS
+    assert len(seen[0]) == 2 * GROUPS and {row[0] for row in seen[0]} == {1}
+    arrive(late)
+    replaced = [(-1, None, 10**6, "old"), (1, None, 5, "new"), (-1, "7", 10**6 + 7, "old"), (1, "7", 6, None)]
+    assert seen[1] == sorted(replaced, key=repr)
