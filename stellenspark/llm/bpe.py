@@ -205,7 +205,7 @@ class Encoder:
     Pieces lie between white space, which no word crosses.
     """
 
-    def __init__(self, vocabulary: Vocabulary, form: Callable[[list[int]], object], limit: int = 1 << 17):
+    def __init__(self, vocabulary: Vocabulary, form: Callable[[list[int]], object], limit: int = 1 << 16):
         self.vocabulary, self.form = vocabulary, form
         self.pieces, self.words = Recent(limit), Recent(limit)
 
@@ -237,7 +237,11 @@ class Encoder:
         self.words.add(set(chain(*words)), self.vocabulary.encode_words)
         tokens = self.words.values
         for (text, special), found in zip(pieces, words):
-            yield self.form([self.vocabulary.special[text]] if special else [t for w in found for t in tokens[w]])
+            if special:
+                yield self.form([self.vocabulary.special[text]])
+            else:
+                # Most pieces are one word, whose list they share.
+                yield self.form(tokens[found[0]] if len(found) == 1 else [t for w in found for t in tokens[w]])
 
 
 def portions(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
@@ -255,6 +259,8 @@ def on_texts(docs: DataFrame, vocabulary: str, result: str, kind: pa.DataType, f
 
     @F.arrow_udf(result)
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Worker processes are used again, and Arrow may still hold what their earlier tasks needed.
+        pa.default_memory_pool().release_unused()
         words = Vocabulary(content.value)
         encoder = Encoder(words, lambda ids: form(words, ids))
         # Nothing here refers to itself, and looking for such garbage among the words kept takes half the time.
