@@ -9,8 +9,10 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stellenspark.plans import benefits, ingest as batch_ingest, overview, watchlist
+from stellenspark.schema import RAW_DIMENSION_FIELDS
 from stellenspark.sources.postings import benefit_catalog, read_table, table_path
 from stellenspark.streaming import aggregates, ingest, jobs, tables, titles
 from stellenspark.streaming.aggregates import Source
@@ -157,3 +159,21 @@ def test_first_rows_of_many_keys_share_their_state(spark, tmp_path):
     arrive(late)
     replaced = [(-1, None, 10**6, "old"), (1, None, 5, "new"), (-1, "7", 10**6 + 7, "old"), (1, "7", 6, None)]
     assert seen[1] == sorted(replaced, key=repr)
+
+
+def test_late_rows_move_postings_to_their_first_day(spark, tmp_path):
+    """A posting counts on the day of its smallest row_seq, or nowhere if that row has no day."""
+    src, root = str(tmp_path / "incoming"), str(tmp_path / "trend")
+
+    def arrive(*rows):
+        named = [dict(zip(("row_seq", "posting_id", "portal", "posted_date"), row)) for row in rows]
+        values = [tuple(row.get(f.name) for f in RAW_DIMENSION_FIELDS) for row in named]
+        spark.createDataFrame(values, T.StructType(list(RAW_DIMENSION_FIELDS))).write.mode("append").parquet(src)
+        return [(str(day), portal, n) for day, portal, n in _rows(aggregates.run_portal_trend(spark, Source(src), root))]
+
+    first = arrive((10, "a", "x", "2.7.2025"), (11, "b", "x", "2.7.2025"), (12, None, "x", "2.7.2025"), (13, None, "x", "3.7.2025"))
+    assert first == [("2025-07-02", "x", 3)]
+    assert arrive((5, "a", "x", "1.7.2025"), (6, "b", "x", None), (20, "a", "x", "9.7.2025")) == [
+        ("2025-07-01", "x", 1),
+        ("2025-07-02", "x", 1),
+    ]
