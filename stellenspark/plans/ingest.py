@@ -73,9 +73,9 @@ def ingest(spark: SparkSession, raw_path: str, root: str) -> str:
     kept, quarantined = conform(raw)
     version = time.time_ns() // 1000
     snapshot = f"{root}/snapshots/v={version}"
-    # Rows of a month meet in few tasks, so it gets few files. About a million consecutive rows
+    # Rows of a month meet in few tasks, so it gets few files. About 65,000 consecutive rows
     # stay together, so that no task gets the whole of a large month.
-    gathered = kept.withColumn("__block", F.shiftright("row_seq", 20)).hint("rebalance", "month", "__block").drop("__block")
+    gathered = kept.withColumn("__block", F.shiftright("row_seq", 16)).hint("rebalance", "month", "__block").drop("__block")
     gathered.write.mode("errorifexists").partitionBy("month").parquet(f"{snapshot}/postings")
     # The second read needs two columns only.
     quarantined.write.mode("errorifexists").parquet(f"{snapshot}/quarantine")

@@ -56,6 +56,21 @@ def test_a_large_month_is_written_by_several_tasks(spark, tiny_dir, tmp_path):
     assert len(stored.inputFiles()) > 1
 
 
+def test_less_than_a_million_rows_of_a_month_are_written_by_several_tasks(spark, tiny_dir, tmp_path):
+    raw = read_raw_postings(spark, table_path(tiny_dir, "job_postings_raw")).limit(64)
+    spread = raw.withColumns({"row_seq": F.col("row_seq") % 15 * 2**16, "posted_date": F.lit("1.4.2025")})
+    path, root = str(tmp_path / "raw"), str(tmp_path / "postings")
+    spread.coalesce(1).write.parquet(path)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ing.ingest(spark, path, root)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = ing.read_postings(spark, root)
+    assert stored.count() == 64
+    assert len(stored.inputFiles()) > 1
+
+
 def test_missing_dimension_column_fails(spark, tiny_dir, tmp_path):
     path = str(tmp_path / "raw")
     spark.read.parquet(table_path(tiny_dir, "job_postings_raw")).drop("state").write.parquet(path)
