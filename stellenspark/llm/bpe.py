@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 NO_TOKEN = np.int64(1) << 40
 SHORT = 64
+# How many first letters tell how long a token can be.
+START = 3
 # How many words are merged together, and how many texts are encoded before they are passed on.
 BLOCK, TEXTS = 4_000, 500
 
@@ -43,12 +45,17 @@ class Vocabulary:
         self.pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
+        names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.special.items()}
+        self.spellings = {i: t.encode("utf-8", "surrogatepass") for i, t in names.items()}
+        self.numerals = {i: str(i).encode() for i in names}
         self.letters = str.maketrans({chr(b): c for b, c in byte_letters().items()})
-        ids, size = model["vocab"], max(self.names) + 1
+        ids, size = model["vocab"], max(names) + 1
         self.final = {t[: -len(self.end)]: i for t, i in ids.items() if t.endswith(self.end) and t != self.end}
         self.inner = {t: i for t, i in ids.items() if not t.endswith(self.end) or t == self.end}
-        self.longest = max(map(len, self.inner))
+        # The longest token with each start, so that longest match tries few lengths.
+        self.reach = {}
+        for t in self.inner:
+            self.reach[t[:START]] = max(len(t), self.reach.get(t[:START], 0))
         self.left, self.right = np.arange(size), np.arange(size)
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         pairs = np.array([[ids[a], ids[b], ids[a + b]] for a, b in merges], np.int64)
@@ -98,7 +105,7 @@ class Vocabulary:
         """Tokens of a word by longest match; the last one is a word end."""
         ids, at, size = [], 0, len(word)
         while (last := self.final.get(word[at:])) is None:
-            stop = min(size - 1, at + self.longest)
+            stop = min(size - 1, at + self.reach.get(word[at : at + START], START - 1))
             while (token := self.inner.get(word[at:stop])) is None:
                 stop -= 1
             ids.append(token)
@@ -149,7 +156,7 @@ class Vocabulary:
         """Tokens of each word (not empty)."""
         spelled = [w if w.isascii() and w.isprintable() else w.encode("utf-8").decode("latin-1").translate(self.letters) for w in words]
         proposed = [self.propose(w) for w in spelled]
-        flat = np.fromiter((t for ids in proposed for t in ids), np.int64)
+        flat = np.fromiter(chain.from_iterable(proposed), np.int64)
         ends = np.cumsum(np.fromiter(map(len, proposed), np.int64, len(proposed)))
         inside = np.ones(len(flat), bool)
         inside[ends - 1] = False
@@ -171,8 +178,9 @@ class Vocabulary:
 
     def words(self, text: str) -> list[str]:
         """The words of a text without special tokens: composed, lower case, white space dropped."""
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return self.pattern.findall(text)
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        return self.pattern.findall(text.lower())
 
     def parts(self, text: str) -> Iterator[tuple[str, bool]]:
         """The text between special tokens, and those tokens."""
@@ -200,17 +208,17 @@ class Recent:
 
 
 class Encoder:
-    """Encodes texts piece by piece, keeping what `form` makes of the tokens of pieces met lately.
+    """Encodes texts piece by piece, keeping the tokens of pieces met lately.
 
     Pieces lie between white space, which no word crosses.
     """
 
-    def __init__(self, vocabulary: Vocabulary, form: Callable[[list[int]], object], limit: int = 1 << 16):
-        self.vocabulary, self.form = vocabulary, form
+    def __init__(self, vocabulary: Vocabulary, limit: int = 1 << 17):
+        self.vocabulary = vocabulary
         self.pieces, self.words = Recent(limit), Recent(limit)
 
-    def encode(self, texts: list[str]) -> Iterator[list]:
-        """The formed pieces of each text. New words are encoded together, for some texts at a time."""
+    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+        """The tokens of each text. New words are encoded together, for some texts at a time."""
         waiting, size = [], 0
         for text in texts:
             pieces = []
@@ -225,23 +233,24 @@ class Encoder:
                 waiting, size = [], 0
         yield from self.finish(waiting)
 
-    def finish(self, texts: list[list[str | tuple[str, bool]]]) -> Iterator[list]:
+    def finish(self, texts: list[list[str | tuple[str, bool]]]) -> Iterator[list[int]]:
         self.pieces.add({piece for pieces in texts for piece in pieces}, self.make)
         for pieces in texts:
-            yield list(map(self.pieces.values.__getitem__, pieces))
+            yield [*chain.from_iterable(map(self.pieces.values.__getitem__, pieces))]
 
-    def make(self, pieces: list[str | tuple[str, bool]]) -> Iterator[object]:
-        """The formed tokens of each piece; a piece may also be (text, whether it is a special token)."""
-        pieces = [p if isinstance(p, tuple) else (p, False) for p in pieces]
-        words = [[] if special else self.vocabulary.words(text) for text, special in pieces]
-        self.words.add(set(chain(*words)), self.vocabulary.encode_words)
+    def make(self, pieces: list[str | tuple[str, bool]]) -> Iterator[list[int]]:
+        """The tokens of each piece; a piece may also be (text, whether it is a special token)."""
+        cut = self.vocabulary.words
+        words = [cut(p) if isinstance(p, str) else [] if p[1] else cut(p[0]) for p in pieces]
+        self.words.add(set(chain.from_iterable(words)), self.vocabulary.encode_words)
         tokens = self.words.values
-        for (text, special), found in zip(pieces, words):
-            if special:
-                yield self.form([self.vocabulary.special[text]])
+        for piece, found in zip(pieces, words):
+            if len(found) == 1:  # Most pieces are one word, whose list they share.
+                yield tokens[found[0]]
+            elif isinstance(piece, tuple) and piece[1]:
+                yield [self.vocabulary.special[piece[0]]]
             else:
-                # Most pieces are one word, whose list they share.
-                yield self.form(tokens[found[0]] if len(found) == 1 else [t for w in found for t in tokens[w]])
+                yield [t for w in found for t in tokens[w]]
 
 
 def portions(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
@@ -250,8 +259,8 @@ def portions(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
         yield from (batch.slice(at, TEXTS) for at in range(0, len(batch), TEXTS))
 
 
-def on_texts(docs: DataFrame, vocabulary: str, result: str, kind: pa.DataType, form: Callable, join: Callable) -> Column:
-    """A column of what `join` makes of a text's pieces, each formed by form(vocabulary, token ids).
+def on_texts(docs: DataFrame, vocabulary: str, result: str, kind: pa.DataType, form: Callable) -> Column:
+    """A column of form(vocabulary, token ids) for each text.
 
     A null text counts as empty.
     """
@@ -262,12 +271,13 @@ def on_texts(docs: DataFrame, vocabulary: str, result: str, kind: pa.DataType, f
         # Worker processes are used again, and Arrow may still hold what their earlier tasks needed.
         pa.default_memory_pool().release_unused()
         words = Vocabulary(content.value)
-        encoder = Encoder(words, lambda ids: form(words, ids))
+        encoder = Encoder(words)
         # Nothing here refers to itself, and looking for such garbage among the words kept takes half the time.
         gc.disable()
         try:
             for texts in portions(batches):
-                yield pa.array(map(join, encoder.encode([t or "" for t in texts.to_pylist()])), kind)
+                found = encoder.encode([t or "" for t in texts.to_pylist()])
+                yield pa.array((form(words, ids) for ids in found), kind)
         finally:
             gc.enable()
 
@@ -280,13 +290,13 @@ def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     Strings of special tokens in a text become their ids. Null and empty texts have no tokens.
     Other columns stay; one named tokens is replaced.
     """
-    ids = on_texts(docs, vocabulary, "array<int>", pa.list_(pa.int32()), lambda _, ids: ids, lambda pieces: [*chain(*pieces)])
+    ids = on_texts(docs, vocabulary, "array<int>", pa.list_(pa.int32()), lambda _, ids: ids)
     return docs.withColumn("tokens", ids)
 
 
-def decode(vocabulary: Vocabulary, ids: list[int]) -> str:
-    """The tokens' spellings with a space between, as vocabularies without a decoder define it."""
-    return " ".join(map(vocabulary.names.__getitem__, ids))
+def decode(vocabulary: Vocabulary, ids: list[int]) -> bytes:
+    """The tokens' spellings in UTF-8 with a space between, as vocabularies without a decoder define it."""
+    return b" ".join(map(vocabulary.spellings.__getitem__, ids))
 
 
 def digest_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -295,13 +305,9 @@ def digest_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     A check sum of a tokenized corpus, made without storing it. Null and empty texts have no tokens.
     """
 
-    def form(words: Vocabulary, ids: list[int]) -> tuple[int, bytes, bytes]:
-        return len(ids), " ".join(map(str, ids)).encode(), decode(words, ids).encode("utf-8", "surrogatepass")
-
-    def digest(pieces: list[tuple]) -> dict:
-        counts, ids, texts = zip(*pieces) if pieces else ((), (), ())
-        ids, texts = (hashlib.sha256(b" ".join(parts)).hexdigest() for parts in (ids, texts))
-        return {"n": sum(counts), "ids": ids, "text": texts}
+    def digest(words: Vocabulary, ids: list[int]) -> dict:
+        numerals = b" ".join(map(words.numerals.__getitem__, ids))
+        return {"n": len(ids), "ids": hashlib.sha256(numerals).hexdigest(), "text": hashlib.sha256(decode(words, ids)).hexdigest()}
 
     kind = pa.struct({"n": pa.int64(), "ids": pa.string(), "text": pa.string()})
-    return docs.withColumn("encoded", on_texts(docs, vocabulary, "n long, ids string, text string", kind, form, digest))
+    return docs.withColumn("encoded", on_texts(docs, vocabulary, "n long, ids string, text string", kind, digest))

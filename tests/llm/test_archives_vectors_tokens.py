@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stellenspark.llm import jobs
-from stellenspark.llm.bpe import TEXTS, encode_texts, portions
+from stellenspark.llm.bpe import TEXTS, Vocabulary, encode_texts, portions
 from stellenspark.llm.topk import top_inner_products
 from stellenspark.llm.warc import members, read_archives, write_archives
 from stellenspark.session import run_folder
@@ -115,3 +115,20 @@ def test_large_batches_are_encoded_in_portions(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         tokens = encode_texts(spark.range(2 * TEXTS + 1, numPartitions=1).selectExpr("id", "repeat('a ', int(id % 5)) AS text"), file.read())
     assert tokens.where("size(tokens) != id % 5").count() == 0 and tokens.count() == 2 * TEXTS + 1
+
+
+def test_longest_match_tries_few_lengths():
+    """Only lengths that tokens with the same first letters have, not all up to the longest token's."""
+
+    class Counted(dict):
+        tried = 0
+
+        def get(self, token):
+            self.tried += 1
+            return super().get(token)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        vocabulary = Vocabulary(file.read())
+    vocabulary.inner = Counted(vocabulary.inner)
+    tokens = vocabulary.propose("qxzj" * 50)
+    assert 0 < vocabulary.inner.tried < 3 * len(tokens)
