@@ -21,13 +21,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from xxhash import xxh64_intdigest
 
-from stellenspark.llm.words import Codes, plain_words
 from stellenspark.session import run_folder
 
 END = np.uint64(0)
 LARGEST_DISCOUNTED = 5
 PORTIONS = 4
+SPLIT = 500  # texts whose words are held at a time
 TEXT_BITS = 22
 MOST_TEXTS = 1 << TEXT_BITS  # in a block; a text's row is its block times this, plus its place there
 BLOCKS = "block long, docs array<long>, learn array<boolean>, sizes array<int>, words binary, tokens binary"
@@ -195,34 +196,55 @@ class Block:
             before[np.r_[0, np.cumsum(self.sizes)[:-1]]] = -1
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, list[int]]:
+    """The words of all texts in a row, with A-Z in lower case, and how many each text has."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, text = pc.list_flatten(lists), pc.list_parent_indices(lists)
+    some = pc.greater(pc.binary_length(words), 0)  # white space around a text leaves empty words there
+    return words.filter(some), np.bincount(text.filter(some).to_numpy(), minlength=len(texts)).tolist()
+
+
 def to_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Rows of `BLOCKS` from rows of (doc_id, text, learn), one per about `size` tokens."""
-    known, number = Codes(), TaskContext.get().partitionId() << 20
-    docs, learn, parts, held = [], [], [], 0
+    number = TaskContext.get().partitionId() << 20
+    docs, learn, sizes, parts, held = [], [], [], [], 0
 
     def block() -> pa.RecordBatch:
-        words, tokens = np.unique(np.concatenate(parts), return_inverse=True)
+        found = pa.concat_arrays(parts).dictionary_encode()
+        spelled = found.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        codes = np.fromiter(map(xxh64_intdigest, spelled), np.uint64, len(spelled))
+        words, places = np.unique(np.append(codes, END), return_inverse=True)
+        tokens, inside = np.full(held, places[-1], np.int32), np.ones(held, bool)
+        inside[np.cumsum(sizes) - 1] = False
+        tokens[inside] = places[found.indices.to_numpy()]
         row = {
             "block": pa.array([number], pa.int64()),
             "docs": pa.array([docs], pa.list_(pa.int64())),
             "learn": pa.array([learn], pa.list_(pa.bool_())),
-            "sizes": pa.array([[len(p) for p in parts]], pa.list_(pa.int32())),
+            "sizes": pa.array([sizes], pa.list_(pa.int32())),
             "words": pa.array([packed_codes(words)], pa.binary()),
-            "tokens": pa.array([packed(tokens.astype(np.int32))], pa.binary()),
+            "tokens": pa.array([packed(tokens)], pa.binary()),
         }
         return pa.RecordBatch.from_pydict(row)
 
-    for batch in batches:
-        for doc_id, text, used in zip(*(c.to_pylist() for c in batch.columns)):
+    for some in (batch.slice(at, SPLIT) for batch in batches for at in range(0, batch.num_rows, SPLIT)):
+        doc_ids, texts, used = some.columns
+        words, counts = split_words(texts)
+        start = end = 0
+        for doc_id, learned, count in zip(doc_ids.to_pylist(), used.to_pylist(), counts):
             docs.append(doc_id)
-            learn.append(bool(used))
-            parts.append(np.append(known.of(plain_words(text)), END))
-            held += len(parts[-1])
+            learn.append(bool(learned))
+            sizes.append(count + 1)
+            end += count
+            held += count + 1
             if held >= size:
+                parts.append(words[start:end])
                 yield block()
                 number += 1
-                docs, learn, parts, held = [], [], [], 0
-    if parts:
+                start = end
+                docs, learn, sizes, parts, held = [], [], [], [], 0
+        parts.append(words[start:])
+    if docs:
         yield block()
 
 

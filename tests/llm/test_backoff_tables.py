@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stellenspark.llm import backoff
@@ -59,3 +60,11 @@ def test_packed_values_come_back(size):
     assert (ends - starts).sum() == size and all(ends > starts)
     values, some, found = backoff.distinct(numbers % 5)
     assert values[found].tolist() == (numbers % 5).tolist() == (numbers % 5)[some][found].tolist()
+
+
+def test_words_of_many_texts_are_cut_at_once():
+    """Only ASCII white space separates words, and texts may begin or end with it."""
+    texts = [" \tÄB c\x0b\x0cC\r\n", None, "", "  ", "x\x1cY\x85z\u2003 \x00", "x"]
+    words, counts = backoff.split_words(pa.array(["cut off", *texts])[1:])
+    assert words.to_pylist() == ["Äb", "c", "c", "x\x1cy\x85z\u2003", "\x00", "x"]
+    assert counts == [3, 0, 0, 0, 2, 1]
